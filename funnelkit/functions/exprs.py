@@ -91,3 +91,18 @@ def stage_flag(name: ColumnLike, stage: str) -> Column:
 def first_time_of(name: ColumnLike, stage: str, ts: ColumnLike = "event_timestamp") -> Column:
     """Aggregate: earliest non-null time among rows named exactly ``stage``."""
     return F.min(F.when(col(name) == F.lit(stage), col(ts)))
+
+
+# Money is summed as a decimal so the result does not depend on the order in
+# which partial sums meet; amounts carry at most 6 decimals.
+MONEY = "decimal(38,6)"
+
+
+def exact_sum(c: ColumnLike) -> Column:
+    """Aggregate: order-independent sum of a money column, returned as a double."""
+    return F.sum(col(c).cast(MONEY)).cast("double")
+
+
+def exact_avg(c: ColumnLike) -> Column:
+    """Aggregate: order-independent mean of a money column, as a double."""
+    return (F.sum(col(c).cast(MONEY)).cast("double") / F.count(col(c))).cast("double")

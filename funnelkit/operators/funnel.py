@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.exprs import (
+    exact_sum,
     pct_or_zero,
     ratio,
     round_half_away,
@@ -26,7 +27,7 @@ COUNT_COLUMNS = ("visits", "signups", "activations", "purchases")
 def wide_counts(users: DataFrame, by: Sequence[str] = ("company_id",), names: Sequence[str] = COUNT_COLUMNS) -> DataFrame:
     """Users per stage flag as four columns, plus ``users`` and ``revenue``."""
     aggs = [F.count_if(F.col(f)).alias(n) for f, n in zip(FLAGS, names)]
-    aggs += [F.count(F.lit(1)).alias("users"), F.sum("revenue").alias("revenue")]
+    aggs += [F.count(F.lit(1)).alias("users"), exact_sum("revenue").alias("revenue")]
     return users.groupBy(*by).agg(*aggs)
 
 

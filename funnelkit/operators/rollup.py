@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.exprs import (
     clean_amount,
+    exact_sum,
     earliest_non_null,
     first_time_of,
     hours_between,
@@ -41,8 +42,8 @@ def user_rollup(events: DataFrame, by: Sequence[str] = ("company_id",), user: st
     aggs = [stage_flag(name, s).alias(f) for s, f in zip(STAGES, FLAGS)]
     aggs += [earliest_non_null(d).alias(d) for d in DIMENSIONS]
     aggs += [
-        F.sum(amount).alias("revenue"),
-        F.sum(F.when(name == F.lit("purchase"), amount).otherwise(F.lit(0.0))).alias("purchase_revenue"),
+        exact_sum(amount).alias("revenue"),
+        exact_sum(F.when(name == F.lit("purchase"), amount).otherwise(F.lit(0.0))).alias("purchase_revenue"),
     ]
     aggs += [first_time_of(name, s).alias(f"first_{s}") for s in STAGES]
     aggs += [

@@ -36,9 +36,10 @@ u AS (
       FILTER (WHERE device IS NOT NULL) AS device,
     arg_min(country, (event_timestamp IS NULL, event_timestamp, event_id))
       FILTER (WHERE country IS NOT NULL) AS country,
-    sum(coalesce(CASE WHEN isnan(revenue) THEN 0 ELSE revenue END, 0)) AS revenue,
+    sum(coalesce(CASE WHEN isnan(revenue) THEN 0 ELSE revenue END, 0)::DECIMAL(38,6))::DOUBLE AS revenue,
     sum(CASE WHEN event_name = 'purchase'
-        THEN coalesce(CASE WHEN isnan(revenue) THEN 0 ELSE revenue END, 0) ELSE 0 END) AS purchase_revenue,
+        THEN coalesce(CASE WHEN isnan(revenue) THEN 0 ELSE revenue END, 0) ELSE 0 END::DECIMAL(38,6))::DOUBLE
+      AS purchase_revenue,
     min(CASE WHEN event_name = 'visit' THEN event_timestamp END) AS first_visit,
     min(CASE WHEN event_name = 'signup' THEN event_timestamp END) AS first_signup,
     min(CASE WHEN event_name = 'activation' THEN event_timestamp END) AS first_activation,
@@ -66,7 +67,7 @@ w AS (
   SELECT company_id,
     count_if(visited)::BIGINT AS c0, count_if(signed_up)::BIGINT AS c1,
     count_if(activated)::BIGINT AS c2, count_if(purchased)::BIGINT AS c3,
-    count(*)::BIGINT AS users, sum(revenue) AS revenue
+    count(*)::BIGINT AS users, sum(revenue::DECIMAL(38,6))::DOUBLE AS revenue
   FROM u GROUP BY company_id
 ),
 s AS (
@@ -100,7 +101,7 @@ FUNNEL_SUMMARY_SQL = (
     + """
 SELECT count_if(visited)::BIGINT AS visit_count, count_if(signed_up)::BIGINT AS signup_count,
   count_if(activated)::BIGINT AS activation_count, count_if(purchased)::BIGINT AS purchase_count,
-  sum(revenue) AS total_revenue,
+  sum(revenue::DECIMAL(38,6))::DOUBLE AS total_revenue,
   round(count_if(signed_up) * 100.0 / nullif(count_if(visited), 0), 2)::DOUBLE AS visit_to_signup_rate,
   round(count_if(activated) * 100.0 / nullif(count_if(signed_up), 0), 2)::DOUBLE AS signup_to_activation_rate,
   round(count_if(purchased) * 100.0 / nullif(count_if(activated), 0), 2)::DOUBLE AS activation_to_purchase_rate,
@@ -115,7 +116,7 @@ FUNNEL_KPIS_SQL = (
 k AS (
   SELECT company_id, count_if(visited)::BIGINT AS visitors, count_if(signed_up)::BIGINT AS signups,
     count_if(activated)::BIGINT AS activations, count_if(purchased)::BIGINT AS purchases,
-    sum(revenue) AS total_revenue
+    sum(revenue::DECIMAL(38,6))::DOUBLE AS total_revenue
   FROM u GROUP BY company_id
 )
 SELECT company_id, visitors, signups, activations, purchases, total_revenue,
