@@ -93,16 +93,31 @@ def first_time_of(name: ColumnLike, stage: str, ts: ColumnLike = "event_timestam
     return F.min(F.when(col(name) == F.lit(stage), col(ts)))
 
 
-# Money is summed as a decimal so the result does not depend on the order in
-# which partial sums meet; amounts carry at most 6 decimals.
+# Money is summed exactly: whole units and millionths in two integer sums, so
+# the total does not depend on the order in which partial sums meet and the
+# aggregation buffers stay fixed-width (hash aggregation). Amounts carry at
+# most 6 decimals.
 MONEY = "decimal(38,6)"
+MICROS = 1_000_000
+
+
+def _money_parts(c: ColumnLike) -> tuple[Column, Column]:
+    x = col(c).cast("double")
+    whole = F.floor(x)
+    micros = F.round((x - whole) * F.lit(float(MICROS))).cast("bigint")
+    return whole.cast("bigint"), micros
+
+
+def _money_total(whole_sum: Column, micros_sum: Column) -> Column:
+    return whole_sum.cast(MONEY) + micros_sum.cast(MONEY) / F.lit(MICROS).cast(MONEY)
 
 
 def exact_sum(c: ColumnLike) -> Column:
     """Aggregate: order-independent sum of a money column, returned as a double."""
-    return F.sum(col(c).cast(MONEY)).cast("double")
+    whole, micros = _money_parts(c)
+    return _money_total(F.sum(whole), F.sum(micros)).cast("double")
 
 
 def exact_avg(c: ColumnLike) -> Column:
     """Aggregate: order-independent mean of a money column, as a double."""
-    return (F.sum(col(c).cast(MONEY)).cast("double") / F.count(col(c))).cast("double")
+    return (exact_sum(c) / F.count(col(c))).cast("double")

@@ -27,13 +27,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None = None, extra: DataFrame | None = None) -> DataFrame:
-    """Add ``_rank``, the 0-based position of each row in its ``keys`` group by ``order``.
+def _ranked_spans(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None):
+    """Range-partition and sort ``df``; return the checkpointed rows and their per-partition spans.
 
-    Group keys must be non-null. Rows tied on ``order`` get distinct ranks in
-    an unspecified order; give a unique ``order`` when that matters.
-    ``extra``, if given, is a table keyed by ``keys`` whose other columns are
-    attached to every row (it must be small: one row per group).
+    Spans hold, per group and partition, the first row id, the row count and
+    the number of group rows in earlier partitions (``_offset``).
     """
     n = _partitions(df, partitions)
     ordered = (
@@ -42,15 +40,19 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], partit
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    # The ranks are read twice (per-partition counts and the rows themselves).
-    # Range bounds come from sampling and partition ids from placement, so
-    # both reads must see one materialisation: a reliable checkpoint in the
-    # shared checkpoint folder, which also survives executor loss.
+    # The rows are read more than once (spans and the rows themselves). Range
+    # bounds come from sampling and partition ids from placement, so every
+    # read must see one materialisation: a reliable checkpoint in the shared
+    # checkpoint folder, which also survives executor loss.
     work_dir(df.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     spans = ordered.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    return ordered, spans
+
+
+def _attach_ranks(ordered: DataFrame, spans: DataFrame, keys: Sequence[str], extra: DataFrame | None = None) -> DataFrame:
     spans = spans.select(*keys, "_pid", "_first", "_offset")
     if extra is not None:
         spans = spans.join(extra, list(keys))
@@ -58,15 +60,29 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], partit
     return ranked.withColumn("_rank", F.col("_offset") + F.col("_mid") - F.col("_first")).drop("_pid", "_mid", "_first", "_offset")
 
 
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None = None, extra: DataFrame | None = None) -> DataFrame:
+    """Add ``_rank``, the 0-based position of each row in its ``keys`` group by ``order``.
+
+    Group keys must be non-null. Rows tied on ``order`` get distinct ranks in
+    an unspecified order; give a unique ``order`` when that matters.
+    ``extra``, if given, is a table keyed by ``keys`` whose other columns are
+    attached to every row (it must be small: one row per group).
+    """
+    ordered, spans = _ranked_spans(df, keys, order, partitions)
+    return _attach_ranks(ordered, spans, keys, extra)
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], partitions: int | None = None) -> DataFrame:
     """Exact quantiles per group by linear interpolation at position ``p * (n - 1)``.
 
     Returns ``keys``, ``n`` and one column per entry of ``probs``. Null
     values are ignored; groups without values give no row. This is the
     definition of DuckDB's ``quantile_cont`` and NumPy's default percentile.
+    The input is read once; group sizes come from the per-partition spans.
     """
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    ordered, spans = _ranked_spans(vals, keys, ["_v"], partitions)
+    counts = spans.groupBy(*keys).agg(F.sum("_cnt").alias("n"))
     targets = counts.select(
         *keys,
         "n",
@@ -80,7 +96,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         ),
     ).withColumns({"_lo": F.floor("_pos").cast("bigint"), "_hi": F.ceil("_pos").cast("bigint")})
     wanted = targets.groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_list(F.array("_lo", "_hi")))).alias("_want"))
-    ranked = rank_within(vals, keys, ["_v"], partitions, extra=wanted)
+    ranked = _attach_ranks(ordered, spans, keys, extra=wanted)
     picked = ranked.where(F.array_contains("_want", F.col("_rank"))).select(*keys, "_rank", "_v")
     lo = picked.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
     hi = picked.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,19 @@ from funnelkit.functions.exprs import clean_amount
 from funnelkit.schema import DIMENSIONS, STAGES, UNKNOWN
 
 
-def distinct_events(events: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per event id.
+def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per event id, keeping ``columns`` (all by default; ``event_id`` always).
 
-    Re-deliveries are exact copies of an earlier row, so keeping any copy is
-    exact. The shuffle is hashed on the event id, which is near-unique, so a
-    tenant or user holding a large share of rows does not skew it; the
-    partial aggregate drops copies that land in the same input split first.
+    Re-deliveries are exact copies of an earlier row, so removing them is a
+    ``distinct`` over the kept columns: a hash aggregation with grouping keys
+    only, whose map-side phase drops copies that share an input split. The
+    shuffle is hashed on all kept columns including the near-unique event
+    id, so a tenant or user holding a large share of rows does not skew it.
     """
-    return events.dropDuplicates([key])
+    cols = list(columns) if columns else list(events.columns)
+    if "event_id" not in cols:
+        cols = ["event_id", *cols]
+    return events.select(*cols).distinct()
 
 
 def normalize_store_events(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.exprs import exact_avg, exact_sum, pct_or_zero, r2, ratio_or
 from funnelkit.functions.quantiles import equal_width_histogram, exact_quantiles
 from funnelkit.operators.timing import approx_quantiles
+from funnelkit.session import work_dir
 
 BY = ("company_id",)
 
@@ -38,8 +39,13 @@ def revenue_summary(users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def revenue_distribution(users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of purchasers' revenue."""
-    buyers = users.where(F.col("purchased"))
+    """Count, mean, sample deviation, min, exact quartiles and max of purchasers' revenue.
+
+    Purchasers are read twice (moments and quartiles), so they are
+    checkpointed once first.
+    """
+    work_dir(users.sparkSession)
+    buyers = users.where(F.col("purchased")).select(*by, "revenue").checkpoint(eager=True)
     moments = buyers.groupBy(*by).agg(
         F.count(F.lit(1)).alias("count"),
         exact_avg("revenue").alias("mean"),

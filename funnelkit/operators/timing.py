@@ -11,6 +11,7 @@ from funnelkit.functions.exprs import r2
 from funnelkit.functions.quantiles import equal_width_histogram, exact_quantiles
 from funnelkit.operators.rollup import with_durations
 from funnelkit.schema import TRANSITIONS
+from funnelkit.session import work_dir
 
 BY = ("company_id",)
 DURATION_COLUMNS = tuple(c for _, c, _, _ in TRANSITIONS)
@@ -32,8 +33,13 @@ def durations_long(users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def time_to_conversion_stats(users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Count, mean, exact median, sample deviation, min and max per transition, 2 dp."""
-    long = durations_long(users, by)
+    """Count, mean, exact median, sample deviation, min and max per transition, 2 dp.
+
+    The durations are read twice (moments and median), so they are
+    checkpointed once first.
+    """
+    work_dir(users.sparkSession)
+    long = durations_long(users, by).checkpoint(eager=True)
     keys = [*by, "metric"]
     moments = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
@@ -60,7 +66,13 @@ def duration_histogram(users: DataFrame, by: Sequence[str] = BY, bins: int = 30)
 
 
 def box_stats(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Quartiles, Tukey fences, whiskers and outlier counts per group (unrounded)."""
+    """Quartiles, Tukey fences, whiskers and outlier counts per group (unrounded).
+
+    The values are read twice (quartiles, then the tails against the
+    fences), so they are checkpointed once first.
+    """
+    work_dir(values.sparkSession)
+    values = values.select(*keys, value).checkpoint(eager=True)
     q = exact_quantiles(values, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {

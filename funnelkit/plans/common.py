@@ -10,10 +10,24 @@ from funnelkit.sources.tables import read_table
 
 TENANT = ("company_id",)
 
-
-def events(spark: SparkSession, base_dir: str) -> DataFrame:
+# Event columns the reports read; the arrival time only matters to arrival reports.
+EVENT_COLUMNS = (
+    "event_id",
+    "company_id",
+    "user_id",
+    "event_name",
+    "event_timestamp",
+    "traffic_source",
+    "device",
+    "country",
+    "revenue",
+)
+
+
+def events(spark: SparkSession, base_dir: str, with_arrival: bool = False) -> DataFrame:
     """The landed event log with re-deliveries removed (one row per event id)."""
-    return distinct_events(read_table(spark, base_dir, "funnel_events"))
+    columns = [*EVENT_COLUMNS, "received_at"] if with_arrival else list(EVENT_COLUMNS)
+    return distinct_events(read_table(spark, base_dir, "funnel_events"), columns)
 
 
 def users(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -471,7 +471,7 @@ def final_stage_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant and arrival day: events, untimed rows, rows over a day late and the largest delay."""
-    return quality.late_arrival_report(events(spark, base_dir), TENANT)
+    return quality.late_arrival_report(events(spark, base_dir, with_arrival=True), TENANT)
 
 
 def event_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
