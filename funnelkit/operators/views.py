@@ -65,3 +65,31 @@ def filtered_view_funnels(filtered: DataFrame) -> DataFrame:
     """Stage counts, rates and drop-offs per view, from users built on the view's events only."""
     users = user_rollup(filtered, ("filter_id", "company_id"))
     return conversion_rates(users, ("filter_id",))
+
+
+def apply_filters(
+    events: DataFrame,
+    traffic_sources=None,
+    devices=None,
+    countries=None,
+    start_date=None,
+    end_date=None,
+) -> DataFrame:
+    """One ad-hoc filter: three exact-match lists and an inclusive date range.
+
+    ``None`` or an empty list means no filter on that field (an empty
+    ``isin`` would match nothing, so it is skipped). The end day is included
+    whole: times before the day after ``end_date`` pass. A null time fails
+    any date bound. The predicates compare raw columns with literals, so
+    they reach the Parquet scan as pushed filters.
+    """
+    cond = F.lit(True)
+    for column, allowed in (("traffic_source", traffic_sources), ("device", devices), ("country", countries)):
+        if allowed:
+            cond = cond & F.col(column).isin(list(allowed))
+    ts = F.col("event_timestamp")
+    if start_date is not None:
+        cond = cond & (ts >= F.lit(start_date).cast("date").cast("timestamp_ntz"))
+    if end_date is not None:
+        cond = cond & (ts < F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp_ntz"))
+    return events.where(cond)

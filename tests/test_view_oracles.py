@@ -22,3 +22,17 @@ def test_matches_sql(spark, request, which, job, sql):
     actual = job(spark, base).toPandas()
     expected = run_sql(base, sql)
     assert_same(actual, expected, tol=1e-9, label=job.__name__)
+
+
+def test_ad_hoc_filter_matches_views(spark, sf_small):
+    from funnelkit.operators.views import apply_filters
+    from funnelkit.sources.tables import read_table
+
+    events = read_table(spark, sf_small, "funnel_events")
+    got = apply_filters(events, ["email", "organic"], [], None, "2024-03-01", "2024-03-31").select("event_id").collect()
+    want = run_sql(
+        sf_small,
+        """SELECT event_id FROM funnel_events WHERE traffic_source IN ('email', 'organic')
+           AND event_timestamp >= TIMESTAMP '2024-03-01' AND event_timestamp < TIMESTAMP '2024-04-01'""",
+    )
+    assert sorted(r.event_id for r in got) == sorted(want.event_id)
