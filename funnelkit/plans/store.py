@@ -16,11 +16,12 @@ from funnelkit.operators import ingest
 from funnelkit.operators.events import distinct_events, normalize_store_events as normalize
 from funnelkit.operators.funnel import funnel_summary
 from funnelkit.operators.rollup import user_rollup
+from funnelkit.plans.common import EVENT_COLUMNS
 from funnelkit.plans.funnel import EVENTS_SQL
 from funnelkit.schema import DIMENSIONS
 from funnelkit.session import run_dir
 from funnelkit.sources import files, uploads
-from funnelkit.sources.store import TenantStore
+from funnelkit.sources.store import TenantStore, organize
 from funnelkit.sources.tables import read_table
 
 NORMALIZED_COLUMNS = (
@@ -121,15 +122,17 @@ SELECT event_id, company_id, user_id, event_name, event_timestamp, traffic_sourc
 
 def build_store(spark: SparkSession, base_dir: str, root: str) -> TenantStore:
     """Create a store at ``root`` from the landed log: kept rows by tenant, quarantined
-    rows with their reason apart, and the registry from ``companies``."""
+    rows with their reason apart, and the registry from ``companies``.
+
+    The log is range-partitioned by tenant and event id once; re-delivery
+    removal and both writes reuse that partitioning (no second shuffle).
+    """
     store = TenantStore(spark, root)
-    normalized = normalize(distinct_events(read_table(spark, base_dir, "funnel_events"))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    store.write_events(
-        normalized.where(F.col("kept")).withColumn("source_batch", F.lit(None).cast("bigint")), replace_all=True
-    )
-    store.write_quarantine(normalized.where(~F.col("kept")))
+    landed = organize(read_table(spark, base_dir, "funnel_events"))
+    normalized = normalize(distinct_events(landed, EVENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = normalized.where(F.col("kept")).withColumn("source_batch", F.lit(None).cast("bigint"))
+    store.write_events(kept, replace_all=True, organized=True)
+    store.write_quarantine(normalized.where(~F.col("kept")), organized=True)
     store.write_tenants(read_table(spark, base_dir, "companies"))
     normalized.unpersist()
     return store

@@ -7,7 +7,7 @@ import math
 
 import pandas as pd
 import pytest
-import upload_reference as ref
+import upload_rules as rules
 
 from funnelkit.plans import store as st
 from funnelkit.functions.timestamps import parse_timestamp
@@ -40,7 +40,7 @@ def _load(base):
 def case(request):
     base = request.getfixturevalue(request.param)
     batches, lines, companies = _load(base)
-    return base, batches, lines, companies, ref.evaluate(batches, lines)
+    return base, batches, lines, companies, rules.evaluate(batches, lines)
 
 
 def test_records(spark, case):
@@ -89,7 +89,7 @@ def test_validation(spark, case):
         if any(x not in e["effective"] for x in ("user_id", "event_name", "event_timestamp")):
             want.append((bid, "required_columns", False, 0))
             continue
-        bad = sum(1 for p in e["rows"] if p["raw_event_name"] not in ref.STAGES)
+        bad = sum(1 for p in e["rows"] if p["raw_event_name"] not in rules.STAGES)
         unparsed = sum(1 for p in e["rows"] if p["parsed"] is None)
         want += [
             (bid, "required_columns", True, 0),
@@ -122,7 +122,7 @@ def test_prepared(spark, case):
         if e["reason"] is not None:
             continue
         for p in e["rows"]:
-            t = ref.typed(p, e["effective"])
+            t = rules.typed(p, e["effective"])
             want.append(
                 (bid, p["line_no"], t["user_id"], t["event_name"], t["event_timestamp"], t["traffic_source"], t["device"], t["country"], t["revenue"])
             )
@@ -135,7 +135,7 @@ def _landed_kept(spark, base):
 
 def test_merged_store_and_registry(spark, case):
     base, batches, _, companies, ev = case
-    store, registry = ref.fold(batches, ev, companies, _landed_kept(spark, base))
+    store, registry = rules.fold(batches, ev, companies, _landed_kept(spark, base))
     got = sorted(
         (r.tenant, r.user_id, r.event_name, r.event_timestamp, r.traffic_source, r.device, r.country, round(r.revenue, 6))
         for r in st.merged_event_store(spark, base).collect()
@@ -170,11 +170,11 @@ def test_timestamp_forms(spark):
     got = {r.raw: r.p for r in df.select("raw", parse_timestamp("raw").alias("p")).collect()}
     assert got == cases
     for k, v in cases.items():
-        assert ref.parse_ts(k) == v
+        assert rules.parse_ts(k) == v
 
 
 def test_revenue_text_rules():
-    assert ref.plain_number("12.5") == 12.5
-    assert ref.plain_number("1,200.50") is None
-    assert ref.plain_number("junk") is None
-    assert not math.isnan(ref.plain_number("-3") or 0)
+    assert rules.plain_number("12.5") == 12.5
+    assert rules.plain_number("1,200.50") is None
+    assert rules.plain_number("junk") is None
+    assert not math.isnan(rules.plain_number("-3") or 0)
