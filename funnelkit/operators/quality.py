@@ -13,21 +13,25 @@ from funnelkit.schema import STAGES
 BY = ("company_id",)
 
 
-def event_quality_report(landed: DataFrame, events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Counts of the landed log's problems per tenant.
+def event_quality_report(landed: DataFrame, by: Sequence[str] = BY, columns: Sequence[str] | None = None) -> DataFrame:
+    """Counts of the landed log's problems per tenant, in one pass over the log.
 
-    ``rows`` counts landed rows, ``events`` distinct event ids and
-    ``redelivered`` the difference; the other counts run over one row per
-    event id (``events``). A name with surrounding spaces is bad.
+    Copies of an event are exact, so grouping the landed rows by all their
+    columns gives one row per event id with its number of deliveries:
+    ``rows`` sums the deliveries, ``events`` counts event ids and
+    ``redelivered`` is the difference. The other counts run over one row per
+    event id. A name with surrounding spaces is bad.
     """
+    cols = list(columns) if columns else [c for c in landed.columns if c != "received_at"]
+    per_event = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     name = F.col("event_name")
     lowered = F.lower(name)
     is_stage = F.coalesce(name.isin(*STAGES), F.lit(False))
     lower_is_stage = F.coalesce(lowered.isin(*STAGES), F.lit(False))
     rev = F.col("revenue")
     bad_rev = rev.isNull() | F.isnan(rev)
-    landed_rows = landed.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
-    problems = events.groupBy(*by).agg(
+    problems = per_event.groupBy(*by).agg(
+        F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_timestamp").isNull()).alias("null_time"),
         F.count_if(~lower_is_stage).alias("bad_name"),
@@ -39,11 +43,11 @@ def event_quality_report(landed: DataFrame, events: DataFrame, by: Sequence[str]
         F.count_if(~bad_rev & (rev < 0)).alias("negative_revenue"),
         F.count_if(~bad_rev & (rev != 0) & ~F.coalesce(name == F.lit("purchase"), F.lit(False))).alias("revenue_off_purchase"),
     )
-    return landed_rows.join(problems, list(by)).select(
+    return problems.select(
         *by,
-        "rows",
+        F.col("rows").cast("bigint").alias("rows"),
         "events",
-        (F.col("rows") - F.col("events")).alias("redelivered"),
+        (F.col("rows") - F.col("events")).cast("bigint").alias("redelivered"),
         "null_time",
         "bad_name",
         "miscased_name",

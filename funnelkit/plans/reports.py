@@ -477,7 +477,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant, counts of re-deliveries, missing times, bad names, missing segments and bad revenue."""
     landed = read_table(spark, base_dir, "funnel_events")
-    return quality.event_quality_report(landed, events(spark, base_dir), TENANT)
+    return quality.event_quality_report(landed, TENANT)
 
 
 def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
