@@ -225,16 +225,15 @@ def detect_column_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_upload_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch and check: pass or fail and the offending record count."""
     batches, lines = _uploads(spark, base_dir)
-    plan = ingest.upload_plan(batches, lines)
+    plan = ingest.upload_plan(batches, lines, cache=False)
     return uploads.validation_report(plan["checks"])
 
 
 def parse_event_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every uploaded record's timestamp text and its parsed value."""
     batches, lines = _uploads(spark, base_dir)
-    plan = ingest.upload_plan(batches, lines)
-    canon = uploads.canonical_records(plan["records"], plan["sources"])
-    return canon.where(F.col("mapped_event_timestamp")).select(
+    plan = ingest.upload_plan(batches, lines, cache=False)
+    return plan["canon"].where(F.col("mapped_event_timestamp")).select(
         "batch_id", "line_no", F.col("raw_event_timestamp").alias("raw"), F.col("parsed_timestamp").alias("parsed")
     )
 
@@ -242,10 +241,9 @@ def parse_event_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
 def prepare_upload_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical typed events of every batch that passes validation."""
     batches, lines = _uploads(spark, base_dir)
-    plan = ingest.upload_plan(batches, lines)
+    plan = ingest.upload_plan(batches, lines, cache=False)
     valid = plan["status"].where(F.col("status") == "saved").select("batch_id")
-    canon = uploads.canonical_records(plan["records"], plan["sources"]).join(valid, "batch_id", "left_semi")
-    return uploads.prepared_events(canon)
+    return uploads.prepared_events(plan["canon"].join(valid, "batch_id", "left_semi"))
 
 
 def _ingested(spark: SparkSession, base_dir: str, job: str):

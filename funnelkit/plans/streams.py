@@ -26,7 +26,13 @@ def streaming_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     q = jobs.ingest_stream(_events(spark, base_dir), f"{root}/store", f"{root}/quarantine", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/store").select(
-        "event_id", "company_id", "user_id", "event_name", "event_timestamp", *DIMENSIONS, "revenue"
+        "event_id",
+        F.col("company_id").cast("bigint").alias("company_id"),
+        "user_id",
+        "event_name",
+        "event_timestamp",
+        *DIMENSIONS,
+        "revenue",
     )
 
 
