@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from funnelkit.functions.quantiles import rank_within
 from funnelkit.schema import DIMENSIONS, STEPS, UNKNOWN
+from funnelkit.session import ship_by_value
 
 BY = ("company_id",)
 INTERCEPT = "(intercept)"
@@ -426,3 +427,6 @@ def top_drivers(coefficients: DataFrame) -> DataFrame:
         "coefficient",
         F.when(F.col("coefficient") > 0, F.lit("drives")).otherwise(F.lit("hurts")).alias("effect"),
     )
+
+
+ship_by_value(__name__)

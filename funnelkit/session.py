@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -47,3 +48,16 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Grouped and mapped pandas functions run in executor Python processes.
+    Functions of an importable module are normally sent by reference, which
+    requires the package on every executor; sent by value, they only need
+    NumPy and pandas there.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
