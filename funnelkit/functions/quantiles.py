@@ -21,22 +21,17 @@ from pyspark.sql import functions as F
 from funnelkit.session import work_dir
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _ranked_spans(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None):
     """Range-partition and sort ``df``; return the checkpointed rows and their per-partition spans.
 
     Spans hold, per group and partition, the first row id, the row count and
     the number of group rows in earlier partitions (``_offset``).
     """
-    n = _partitions(df, partitions)
+    # Without an explicit count, adaptive execution may merge small neighbouring
+    # ranges; merged ranges stay in order, so the rank arithmetic holds.
+    ranged = df.repartitionByRange(partitions, *keys, *order) if partitions else df.repartitionByRange(*keys, *order)
     ordered = (
-        df.repartitionByRange(n, *keys, *order)
-        .sortWithinPartitions(*keys, *order)
+        ranged.sortWithinPartitions(*keys, *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
