@@ -23,8 +23,17 @@ def time_to_conversion(users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def durations_long(users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Non-null transition times as ``(*by, metric, hours)`` rows."""
-    pairs = F.array(*[F.struct(F.lit(label).alias("metric"), F.col(c).alias("hours")) for label, c, _, _ in TRANSITIONS])
+    """Non-null transition times as ``(*by, metric, hours, micros)`` rows (``micros`` exact)."""
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("metric"),
+                F.col(c).alias("hours"),
+                F.timestamp_diff("MICROSECOND", F.col(f"first_{a}"), F.col(f"first_{b}")).alias("micros"),
+            )
+            for label, c, a, b in TRANSITIONS
+        ]
+    )
     return (
         with_durations(users)
         .select(*by, F.inline(pairs))
@@ -41,9 +50,11 @@ def time_to_conversion_stats(users: DataFrame, by: Sequence[str] = BY) -> DataFr
     work_dir(users.sparkSession)
     long = durations_long(users, by).checkpoint(eager=True)
     keys = [*by, "metric"]
+    # The mean comes from the exact sum of microseconds, so it does not depend on
+    # the order in which partial sums meet.
     moments = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
-        F.avg("hours").alias("mean_hours"),
+        (F.sum("micros").cast("double") / F.count(F.lit(1)) / F.lit(3.6e9)).alias("mean_hours"),
         F.stddev_samp("hours").alias("std_hours"),
         F.min("hours").alias("min_hours"),
         F.max("hours").alias("max_hours"),

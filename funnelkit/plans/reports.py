@@ -147,10 +147,13 @@ t AS (
   FROM u
 ),
 dl AS (
-  SELECT company_id, user_id, m.metric, m.hours FROM t,
-  LATERAL (VALUES ('Visit → Signup', time_visit_to_signup), ('Signup → Activation', time_signup_to_activation),
-                  ('Activation → Purchase', time_activation_to_purchase), ('Visit → Purchase', time_visit_to_purchase))
-    AS m(metric, hours)
+  SELECT company_id, user_id, m.metric, m.hours, m.us FROM t JOIN u USING (company_id, user_id),
+  LATERAL (VALUES ('Visit → Signup', time_visit_to_signup, epoch_us(first_signup) - epoch_us(first_visit)),
+                  ('Signup → Activation', time_signup_to_activation, epoch_us(first_activation) - epoch_us(first_signup)),
+                  ('Activation → Purchase', time_activation_to_purchase,
+                   epoch_us(first_purchase) - epoch_us(first_activation)),
+                  ('Visit → Purchase', time_visit_to_purchase, epoch_us(first_purchase) - epoch_us(first_visit)))
+    AS m(metric, hours, us)
   WHERE m.hours IS NOT NULL
 )"""
 )
@@ -168,7 +171,7 @@ TIME_TO_CONVERSION_STATS_SQL = (
     + DURATIONS_SQL
     + f"""
 SELECT company_id, metric, count(*)::BIGINT AS count,
-  {_r2('avg(hours)')} AS mean_hours, {_r2('quantile_cont(hours, 0.5)')} AS median_hours,
+  {_r2('sum(us)::DOUBLE / count(*) / 3600000000.0')} AS mean_hours, {_r2('quantile_cont(hours, 0.5)')} AS median_hours,
   {_r2('stddev_samp(hours)')} AS std_hours, {_r2('min(hours)')} AS min_hours, {_r2('max(hours)')} AS max_hours
 FROM dl GROUP BY company_id, metric"""
 )
