@@ -2,10 +2,10 @@
 
 Events are split before the user rollup: side A holds the tenant's events
 whose chosen dimension equals ``segment_a`` exactly, side B likewise, so a
-user whose dimension changes can be on both sides. Pairs are a small
-dimension table joined to events on the tenant; each event is tagged with
-the sides it belongs to and all pairs are rolled up in one aggregation keyed
-by ``(pair_id, side, user)``.
+user whose dimension changes can be on both sides. Each pair side is a
+``(tenant, dimension, value)`` key that events meet through an equi-join;
+all pairs are then rolled up in one aggregation keyed by
+``(pair_id, side, user)``.
 """
 
 from __future__ import annotations
@@ -22,20 +22,28 @@ SIDES = ("a", "b")
 
 
 def side_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Events tagged with ``pair_id`` and ``side`` (``a`` or ``b``); an event may carry both."""
-    chosen = F.lit(None).cast("string")
-    for d in DIMENSIONS:
-        chosen = F.when(F.col("segment_column") == F.lit(d), F.col(d)).otherwise(chosen)
-    tags = F.array(
-        F.when(chosen == F.col("segment_a"), F.lit("a")),
-        F.when(chosen == F.col("segment_b"), F.lit("b")),
+    """Events tagged with ``pair_id`` and ``side`` (``a`` or ``b``); an event may carry both.
+
+    Pair sides become rows ``(tenant, dimension, value)`` and each event is
+    offered once per dimension, so events meet only the sides they match
+    through one equi-join, instead of every pair of their tenant.
+    """
+    sides = pairs.select(
+        "pair_id",
+        "company_id",
+        F.col("segment_column").alias("_dimension"),
+        F.inline(
+            F.array(
+                F.struct(F.lit("a").alias("side"), F.col("segment_a").alias("_value")),
+                F.struct(F.lit("b").alias("side"), F.col("segment_b").alias("_value")),
+            )
+        ),
     )
-    return (
-        events.join(pairs.select("pair_id", "company_id", "segment_column", "segment_a", "segment_b"), "company_id")
-        .withColumn("side", F.explode(tags))
-        .where(F.col("side").isNotNull())
-        .drop("segment_column", "segment_a", "segment_b")
+    offered = events.select(
+        "*",
+        F.inline(F.array(*[F.struct(F.lit(d).alias("_dimension"), F.col(d).alias("_value")) for d in DIMENSIONS])),
     )
+    return offered.join(sides, ["company_id", "_dimension", "_value"]).drop("_dimension", "_value")
 
 
 def _side_users(events: DataFrame, pairs: DataFrame) -> DataFrame:
