@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from funnelkit.functions.exprs import (
     exact_sum,
     pct_or_zero,
-    ratio,
     round_half_away,
 )
 from funnelkit.schema import FLAGS, STAGES
@@ -129,11 +128,3 @@ def biggest_dropoff(rates: DataFrame, by: Sequence[str] = ("company_id",)) -> Da
         *by, "stage", "dropoff_rate", "dropoff_count"
     )
 
-
-def unrounded_rates(wide: DataFrame) -> dict:
-    """Unrounded step fractions of wide counts, 0 on a zero denominator."""
-    return {
-        "conv1": F.coalesce(ratio("signups", "visits"), F.lit(0.0)),
-        "conv2": F.coalesce(ratio("activations", "signups"), F.lit(0.0)),
-        "conv3": F.coalesce(ratio("purchases", "activations"), F.lit(0.0)),
-    }
