@@ -101,21 +101,23 @@ MONEY = "decimal(38,6)"
 MICROS = 1_000_000
 
 
-def _money_parts(c: ColumnLike) -> tuple[Column, Column]:
+def money_parts(c: ColumnLike) -> tuple[Column, Column]:
+    """Whole units and millionths of a money value, as two longs to be summed."""
     x = col(c).cast("double")
     whole = F.floor(x)
     micros = F.round((x - whole) * F.lit(float(MICROS))).cast("bigint")
     return whole.cast("bigint"), micros
 
 
-def _money_total(whole_sum: Column, micros_sum: Column) -> Column:
+def money_total(whole_sum: Column, micros_sum: Column) -> Column:
+    """The exact total of summed money parts, as a decimal."""
     return whole_sum.cast(MONEY) + micros_sum.cast(MONEY) / F.lit(MICROS).cast(MONEY)
 
 
 def exact_sum(c: ColumnLike) -> Column:
     """Aggregate: order-independent sum of a money column, returned as a double."""
-    whole, micros = _money_parts(c)
-    return _money_total(F.sum(whole), F.sum(micros)).cast("double")
+    whole, micros = money_parts(c)
+    return money_total(F.sum(whole), F.sum(micros)).cast("double")
 
 
 def exact_avg(c: ColumnLike) -> Column:

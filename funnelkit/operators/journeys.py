@@ -13,45 +13,82 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelkit.functions.exprs import clean_amount, money_parts, money_total
 from funnelkit.operators.rollup import final_stage
-from funnelkit.schema import DIMENSIONS, PATH_SEPARATOR, STAGES
+from funnelkit.schema import DIMENSIONS, FLAGS, PATH_SEPARATOR, STAGES
 
 BY = ("company_id",)
 NULL_TIME_CHUNK = 1 << 20
 
 
-def journey_paths(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """``(*by, user_id, journey_path)`` with names joined by `` → `` in event order."""
+def _chunked(events: DataFrame) -> DataFrame:
     ts = F.col("event_timestamp")
     chunk = F.struct(
         ts.isNull().alias("no_time"),
         F.date_trunc("hour", ts).alias("hour"),
         F.when(ts.isNull(), F.floor(F.col("event_id") / F.lit(NULL_TIME_CHUNK))).alias("block"),
     )
-    item = F.struct(ts.alias("ts"), F.col("event_id").alias("seq"), F.col("event_name").alias("name"))
-    parts = (
-        events.withColumn("_chunk", chunk)
-        .groupBy(*by, "user_id", "_chunk")
-        .agg(F.array_sort(F.collect_list(item)).alias("_items"))
-        .select(
-            *by,
-            "user_id",
-            F.struct(F.col("_chunk").alias("k"), F.array_join(F.transform("_items", lambda x: x["name"]), PATH_SEPARATOR).alias("p")).alias("_part"),
-        )
-    )
-    return parts.groupBy(*by, "user_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("_part")), lambda x: x["p"]), PATH_SEPARATOR).alias("journey_path")
-    )
+    return events.withColumn("_chunk", chunk)
+
+
+def _item() -> Column:
+    ts = F.col("event_timestamp")
+    return F.struct(ts.alias("ts"), F.col("event_id").alias("seq"), F.col("event_name").alias("name"))
+
+
+def _part() -> Column:
+    """A chunk's sorted names joined, keyed by the chunk for ordering the chunks."""
+    names = F.array_join(F.transform(F.array_sort(F.collect_list(_item())), lambda x: x["name"]), PATH_SEPARATOR)
+    return F.struct(F.col("_chunk").alias("k"), names.alias("p"))
+
 
+def _joined_parts(parts: Column) -> Column:
+    return F.array_join(F.transform(F.array_sort(F.collect_list(parts)), lambda x: x["p"]), PATH_SEPARATOR)
 
-def user_journeys(events: DataFrame, users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+
+def journey_paths(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """``(*by, user_id, journey_path)`` with names joined by `` → `` in event order."""
+    parts = _chunked(events).groupBy(*by, "user_id", "_chunk").agg(_part().alias("_part"))
+    return parts.groupBy(*by, "user_id").agg(_joined_parts(F.col("_part")).alias("journey_path"))
+
+
+def user_journeys(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """One row per user: path, first and last times, timed event count, dimensions, revenue,
-    duration in hours (2 dp) and furthest stage flagged."""
-    facts = final_stage(users)
-    return facts.join(journey_paths(events, by), [*by, "user_id"]).select(
+    duration in hours (2 dp) and furthest stage flagged.
+
+    Built in one pass of two aggregations: per user and chunk, the chunk's
+    path piece and partial facts (stage flags, earliest dimension values with
+    their sort keys, money parts, first and last times, timed rows); per user,
+    the pieces in chunk order and the combined facts. No separate user
+    rollup is needed.
+    """
+    name = F.col("event_name")
+    ts = F.col("event_timestamp")
+    whole, micros = money_parts(clean_amount("revenue"))
+    key = [ts.isNull().alias("no_time"), ts.alias("ts"), F.col("event_id").alias("seq")]
+    per_chunk = _chunked(events).groupBy(*by, "user_id", "_chunk").agg(
+        _part().alias("_part"),
+        *[F.max(name == F.lit(s)).alias(f"_{f}") for s, f in zip(STAGES, FLAGS)],
+        *[F.min(F.when(F.col(d).isNotNull(), F.struct(*key, F.col(d).alias("v")))).alias(f"_{d}") for d in DIMENSIONS],
+        F.sum(whole).alias("_whole"),
+        F.sum(micros).alias("_micros"),
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        F.count(ts).alias("_timed"),
+    )
+    per_user = per_chunk.groupBy(*by, "user_id").agg(
+        _joined_parts(F.col("_part")).alias("journey_path"),
+        *[F.coalesce(F.max(f"_{f}"), F.lit(False)).alias(f) for f in FLAGS],
+        *[F.min(f"_{d}")["v"].alias(d) for d in DIMENSIONS],
+        money_total(F.sum("_whole"), F.sum("_micros")).cast("double").alias("revenue"),
+        F.min("_first").alias("first_event"),
+        F.max("_last").alias("last_event"),
+        F.sum("_timed").cast("bigint").alias("event_count"),
+    )
+    return final_stage(per_user).select(
         *by,
         "user_id",
         "journey_path",

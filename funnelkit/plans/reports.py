@@ -450,8 +450,7 @@ def approx_revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, the ordered event path with times, counts, revenue, duration and furthest stage."""
-    e = events(spark, base_dir)
-    return journeys.user_journeys(e, users(spark, base_dir), TENANT)
+    return journeys.user_journeys(events(spark, base_dir), TENANT)
 
 
 def top_journeys(spark: SparkSession, base_dir: str) -> DataFrame:

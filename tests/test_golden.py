@@ -176,7 +176,7 @@ def test_messy_rules(spark, messy):
     assert t["m2"].time_visit_to_signup == -1
     stats = _by(timing.time_to_conversion_stats(users), "metric")
     assert len(stats) == 2 and stats["Visit → Signup"].std_hours is None
-    j = _by(journeys.user_journeys(ev, users), "user_id")
+    j = _by(journeys.user_journeys(ev), "user_id")
     assert j["m2"].journey_path == "signup → visit" and j["m2"].final_stage == "signup"
     scen = spark.createDataFrame([("none", 0.0, 0.0, 0.0)], "scenario string, lift1 double, lift2 double, lift3 double")
     base = scenarios.segment_baselines(users).where("dimension = 'tenant'")
