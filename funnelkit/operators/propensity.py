@@ -157,7 +157,11 @@ def stratified_split(sets: DataFrame) -> DataFrame:
 
 
 def _block_layout(levels: DataFrame, trainable: DataFrame) -> DataFrame:
-    """Coordinates of every trainable (tenant, step) block: one per feature plus the intercept."""
+    """Coordinates of every trainable (tenant, step) block: one per feature plus the intercept.
+
+    The running offset is a window over the block table, one row per tenant
+    and step, so its single partition holds a tenant-sized table only.
+    """
     per_tenant = levels.groupBy("company_id").agg(F.count(F.lit(1)).alias("_nf"))
     blocks = trainable.join(per_tenant, ["company_id"])
     order = Window.orderBy("company_id", "step").rowsBetween(Window.unboundedPreceding, -1)
