@@ -112,13 +112,17 @@ FROM companies c LEFT JOIN s USING (company_id)
 WHERE c.company_id <> (SELECT min(company_id) FROM companies)"""
 )
 
-EXPORT_EVENTS_CSV_SQL = (
+# The stored events: kept rows of the normalised log, one per event id.
+STORED_EVENTS_SQL = (
     "WITH"
     + NORMALIZED_SQL
     + """
 SELECT event_id, company_id, user_id, event_name, event_timestamp, traffic_source, device, country, revenue FROM k"""
 )
 
+# Exporting to CSV and reading back gives the stored events unchanged.
+EXPORT_EVENTS_CSV_SQL = STORED_EVENTS_SQL
+
 
 def build_store(spark: SparkSession, base_dir: str, root: str) -> TenantStore:
     """Create a store at ``root`` from the landed log: kept rows by tenant, quarantined
