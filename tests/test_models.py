@@ -19,6 +19,7 @@ from funnelkit.plans import models
 from funnelkit.plans.common import users
 
 SQL_CASES = [
+    (models.encode_features, models.ENCODE_FEATURES_SQL),
     (models.stage_training_sets, models.STAGE_TRAINING_SETS_SQL),
     (models.segment_baselines, models.SEGMENT_BASELINES_SQL),
     (models.rate_scenarios, models.RATE_SCENARIOS_SQL),
