@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.exprs import (
+    clean_amount,
     exact_sum,
     pct_or_zero,
     round_half_away,
+    stage_flag,
 )
 from funnelkit.schema import FLAGS, STAGES
 
@@ -128,3 +130,37 @@ def biggest_dropoff(rates: DataFrame, by: Sequence[str] = ("company_id",)) -> Da
         *by, "stage", "dropoff_rate", "dropoff_count"
     )
 
+
+
+def daily_trend(events: DataFrame, by: Sequence[str] = ("company_id",)) -> DataFrame:
+    """Per group and event day: users with each stage that day, purchase revenue and same-day rates.
+
+    Only rows with a time count. A user counts for a stage on every day they
+    have a row named exactly that stage. Rates are percent, half to even, 0
+    on a zero denominator. The first aggregation is keyed by day and user,
+    so a very active user is split by day before the per-day counts.
+    """
+    name = F.col("event_name")
+    amount = F.when(name == F.lit("purchase"), clean_amount("revenue")).otherwise(F.lit(0.0))
+    per_user = (
+        events.where(F.col("event_timestamp").isNotNull())
+        .withColumn("event_date", F.to_date("event_timestamp"))
+        .groupBy(*by, "event_date", "user_id")
+        .agg(*[stage_flag(name, s).alias(f) for s, f in zip(STAGES, FLAGS)], exact_sum(amount).alias("_revenue"))
+    )
+    counts = per_user.groupBy(*by, "event_date").agg(
+        *[F.count_if(F.col(f)).alias(n) for f, n in zip(FLAGS, ("visitors", "signups", "activations", "purchases"))],
+        exact_sum("_revenue").alias("purchase_revenue"),
+    )
+    return counts.select(
+        *by,
+        "event_date",
+        "visitors",
+        "signups",
+        "activations",
+        "purchases",
+        "purchase_revenue",
+        pct_or_zero("signups", "visitors").alias("visit_to_signup_rate"),
+        pct_or_zero("activations", "signups").alias("signup_to_activation_rate"),
+        pct_or_zero("purchases", "activations").alias("activation_to_purchase_rate"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import funnel as ops
 from funnelkit.operators.rollup import user_stage_flags as project_flags
-from funnelkit.plans.common import TENANT, users
+from funnelkit.plans.common import TENANT, events, users
 
 # Events with re-deliveries removed, and the per-tenant user rollup, in SQL.
 EVENTS_SQL = """
@@ -138,6 +138,34 @@ SELECT company_id, stage, dropoff_rate, dropoff_count FROM (
 )
 
 
+FUNNEL_TREND_DAILY_SQL = (
+    "WITH"
+    + EVENTS_SQL
+    + """,
+d AS (
+  SELECT company_id, event_timestamp::DATE AS event_date, user_id,
+    bool_or(event_name = 'visit') AS v, bool_or(event_name = 'signup') AS s,
+    bool_or(event_name = 'activation') AS a, bool_or(event_name = 'purchase') AS p,
+    sum(CASE WHEN event_name = 'purchase'
+        THEN coalesce(CASE WHEN isnan(revenue) THEN 0 ELSE revenue END, 0) ELSE 0 END::DECIMAL(38,6)) AS r
+  FROM e WHERE event_timestamp IS NOT NULL GROUP BY ALL
+),
+c AS (
+  SELECT company_id, event_date, count_if(v)::BIGINT AS visitors, count_if(s)::BIGINT AS signups,
+    count_if(a)::BIGINT AS activations, count_if(p)::BIGINT AS purchases, sum(r)::DOUBLE AS purchase_revenue
+  FROM d GROUP BY ALL
+)
+SELECT company_id, event_date, visitors, signups, activations, purchases, purchase_revenue,
+  CASE WHEN visitors = 0 THEN 0.0 ELSE round_even(signups::DOUBLE / visitors * 100 * 100, 0) / 100 END
+    AS visit_to_signup_rate,
+  CASE WHEN signups = 0 THEN 0.0 ELSE round_even(activations::DOUBLE / signups * 100 * 100, 0) / 100 END
+    AS signup_to_activation_rate,
+  CASE WHEN activations = 0 THEN 0.0 ELSE round_even(purchases::DOUBLE / activations * 100 * 100, 0) / 100 END
+    AS activation_to_purchase_rate
+FROM c"""
+)
+
+
 def user_stage_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per tenant user: stage flags, first-seen segments, revenue and purchase revenue."""
     return project_flags(users(spark, base_dir), TENANT)
@@ -166,3 +194,8 @@ def funnel_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 def biggest_dropoff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant, the later stage losing the largest share of the previous stage's users."""
     return ops.biggest_dropoff(ops.conversion_rates(users(spark, base_dir), TENANT), TENANT)
+
+
+def funnel_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant and event day: stage users, purchase revenue and same-day step rates."""
+    return ops.daily_trend(events(spark, base_dir), TENANT)

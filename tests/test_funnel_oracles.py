@@ -14,6 +14,7 @@ CASES = [
     (funnel.funnel_summary, funnel.FUNNEL_SUMMARY_SQL),
     (funnel.funnel_kpis, funnel.FUNNEL_KPIS_SQL),
     (funnel.biggest_dropoff, funnel.BIGGEST_DROPOFF_SQL),
+    (funnel.funnel_trend_daily, funnel.FUNNEL_TREND_DAILY_SQL),
 ]
 
 
