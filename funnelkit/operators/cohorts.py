@@ -46,3 +46,36 @@ def cohort_funnel(users: DataFrame, period: str = "week", by: Sequence[str] = BY
         pct_or_zero("purchases", "activations").alias("activation_to_purchase_rate"),
         pct_or_zero("purchases", "visits").alias("overall_conversion_rate"),
     )
+
+
+def cohort_retention(events: DataFrame, users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Weekly retention of acquisition cohorts: the share of each cohort active in each later week.
+
+    A user's cohort is the Monday of the week of their first timed exact
+    visit; they are active in a week when they have any timed event in it.
+    Weeks before the cohort week are ignored. ``week_offset`` counts weeks
+    from the cohort week (0 is the cohort week itself); ``retention`` is the
+    percent of the cohort active, half to even. Activity is first reduced to
+    one row per user and week, so a very active user adds one row per week.
+    """
+    week = F.trunc(F.to_date("event_timestamp"), "week")
+    active = events.where(F.col("event_timestamp").isNotNull()).select(*by, "user_id", week.alias("week")).distinct()
+    cohort = users.where(F.col("first_visit").isNotNull()).select(
+        *by, "user_id", F.trunc(F.to_date("first_visit"), "week").alias("cohort")
+    )
+    sizes = cohort.groupBy(*by, "cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    offsets = (
+        active.join(cohort, [*by, "user_id"])
+        .withColumn("week_offset", (F.datediff("week", "cohort") / F.lit(7)).cast("int"))
+        .where(F.col("week_offset") >= 0)
+        .groupBy(*by, "cohort", "week_offset")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return offsets.join(sizes, [*by, "cohort"]).select(
+        *by,
+        "cohort",
+        "week_offset",
+        "cohort_users",
+        "active_users",
+        pct_or_zero("active_users", "cohort_users").alias("retention"),
+    )

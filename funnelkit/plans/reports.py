@@ -237,6 +237,23 @@ FROM c"""
 
 
 COHORT_FUNNEL_WEEKLY_SQL = _cohort_sql("week")
+
+COHORT_RETENTION_WEEKLY_SQL = (
+    "WITH"
+    + USERS_SQL
+    + """,
+c AS (SELECT company_id, user_id, date_trunc('week', first_visit)::DATE AS cohort FROM u WHERE first_visit IS NOT NULL),
+s AS (SELECT company_id, cohort, count(*)::BIGINT AS cohort_users FROM c GROUP BY ALL),
+a AS (SELECT DISTINCT company_id, user_id, date_trunc('week', event_timestamp)::DATE AS week FROM e
+      WHERE event_timestamp IS NOT NULL),
+o AS (
+  SELECT c.company_id, c.cohort, ((a.week - c.cohort) // 7)::INTEGER AS week_offset, count(*)::BIGINT AS active_users
+  FROM a JOIN c USING (company_id, user_id) WHERE a.week >= c.cohort GROUP BY ALL
+)
+SELECT o.company_id, o.cohort, o.week_offset, s.cohort_users, o.active_users,
+  round_even(o.active_users::DOUBLE / s.cohort_users * 100 * 100, 0) / 100 AS retention
+FROM o JOIN s USING (company_id, cohort)"""
+)
 COHORT_FUNNEL_MONTHLY_SQL = _cohort_sql("month")
 
 REVENUE_SUMMARY_SQL = (
@@ -423,6 +440,11 @@ def cohort_funnel_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_funnel(users(spark, base_dir), "week", TENANT)
 
 
+def cohort_retention_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant, weekly acquisition cohort and week offset: cohort users active that week."""
+    return cohorts.cohort_retention(events(spark, base_dir), users(spark, base_dir), TENANT)
+
+
 def cohort_funnel_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funnel counts and purchase revenue per tenant and month of first visit."""
     return cohorts.cohort_funnel(users(spark, base_dir), "month", TENANT)

@@ -20,6 +20,7 @@ CASES = [
     (r.duration_box_stats, r.DURATION_BOX_STATS_SQL),
     (r.cohort_funnel_weekly, r.COHORT_FUNNEL_WEEKLY_SQL),
     (r.cohort_funnel_monthly, r.COHORT_FUNNEL_MONTHLY_SQL),
+    (r.cohort_retention_weekly, r.COHORT_RETENTION_WEEKLY_SQL),
     (r.revenue_summary, r.REVENUE_SUMMARY_SQL),
     (r.revenue_distribution, r.REVENUE_DISTRIBUTION_SQL),
     (r.revenue_histogram, r.REVENUE_HISTOGRAM_SQL),
