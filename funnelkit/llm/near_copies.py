@@ -25,6 +25,7 @@ are not read, and an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -68,6 +69,7 @@ def min_hash(found: np.ndarray) -> bytes:
     return (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
+@lru_cache
 def least_matches(threshold: float = SIMILARITY, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
     """``(values compared, fewest equal values)`` with which a pair stays a candidate.
 
@@ -89,8 +91,12 @@ def surviving(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     alive = np.arange(len(left))
     equal = np.zeros(len(left), dtype=np.int64)
     for upto, fewest in least_matches():
-        equal[alive] += (left[alive, upto - STEP : upto] == right[alive, upto - STEP : upto]).sum(axis=1)
-        alive = alive[equal[alive] >= fewest]
+        step = slice(upto - STEP, upto)
+        equal += np.count_nonzero(left[alive, step] == right[alive, step], axis=1)
+        enough = equal >= fewest
+        alive, equal = alive[enough], equal[enough]
+        if not len(alive):
+            break
     return alive
 
 
@@ -139,6 +145,10 @@ def _comparable(a_size, b_size):
     return F.least(a_size, b_size) >= SIMILARITY * F.greatest(a_size, b_size)
 
 
+def _comparable_sizes(sizes: np.ndarray, size: int) -> np.ndarray:
+    return np.minimum(sizes, size) >= SIMILARITY * np.maximum(sizes, size)
+
+
 def _candidates(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` that survive the step-by-step comparison of their MinHash values."""
 
@@ -192,22 +202,26 @@ def _across_components(buckets: DataFrame, texts: DataFrame, components: DataFra
     dealt = inside.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("text_id", ignore_index=True)
-        marks, size, part = _marks(group["marks"]), group["size"].to_numpy(), group["component"].to_numpy()
-        ids, own = group["text_id"].to_numpy(), group["own"].to_numpy()
-        across = group["low"].iat[0] != group["high"].iat[0]
-        found = []
-        for i in range(len(group) - 1):
-            j = np.arange(i + 1, len(group))
-            fit = (part[j] != part[i]) & (np.minimum(size[j], size[i]) >= SIMILARITY * np.maximum(size[j], size[i]))
-            j = j[fit & (own[j] != own[i])] if across else j[fit]
-            if len(j):
-                j = j[surviving(np.broadcast_to(marks[i], (len(j), MARKS)), marks[j])]
-                found.append(np.column_stack([np.full(len(j), ids[i]), ids[j]]))
-        return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["a", "b"])
-
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    # A group has the members of two blocks at most, so it fits into one row.
+    groups = dealt.groupBy("bucket", "low", "high").agg(*(F.collect_list(c).alias(c) for c in ("text_id", "component", "size", "own", "marks")))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.empty((0, 2), dtype=np.int64)]
+            for group in batch.itertuples(index=False):
+                marks, n = np.frombuffer(b"".join(group.marks), dtype=np.uint8).reshape(-1, MARKS), len(group.text_id)
+                for i in range(n - 1):
+                    other = (group.component[i + 1 :] != group.component[i]) & _comparable_sizes(group.size[i + 1 :], group.size[i])
+                    if group.low != group.high:
+                        other &= group.own[i + 1 :] != group.own[i]
+                    j = np.flatnonzero(other) + i + 1
+                    if len(j):
+                        j = j[surviving(np.broadcast_to(marks[i], (len(j), MARKS)), marks[j])]
+                        pair = np.column_stack([np.full(len(j), group.text_id[i]), group.text_id[j]])
+                        found.append(np.sort(pair, axis=1))
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return groups.select("low", "high", "text_id", "component", "size", "own", "marks").mapInPandas(compare, "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
