@@ -119,17 +119,12 @@ class RunEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.memo) > MEMO_SIZE:
             self.memo.clear()
-        out = []
-        for text in texts:
-            runs = self.runs(text)
-            codes = list(map(self.memo.get, runs))
-            if None in codes:
-                new = list({r for r, c in zip(runs, codes) if c is None})
-                for run, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-                    self.memo[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-                codes = map(self.memo.__getitem__, runs)
-            out.append(b"".join(codes))
-        return out
+        runs = [self.runs(text) for text in texts]
+        codes = [list(map(self.memo.get, text)) for text in runs]
+        new = list({r for text, found in zip(runs, codes) if None in found for r, c in zip(text, found) if c is None})
+        for run, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            self.memo[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        return [b"".join(map(self.memo.__getitem__, text) if None in found else found) for text, found in zip(runs, codes)]
 
 
 @lru_cache(maxsize=2)
@@ -175,8 +170,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
             return pd.DataFrame([row], columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at : at + 256]
+            for at in range(0, len(batch), 64):
+                some = batch.iloc[at : at + 64]
                 for doc_id, code in zip(some["id"], encoder.encode([t or "" for t in some["text"]])):
                     ids.append(None if pd.isna(doc_id) else int(doc_id))
                     coded.append(code + end)
@@ -194,7 +189,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of every document; ``start`` counts the ids of all documents before it."""
     stored = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    # One row for each write task.
+    # One row for each write task, so it can be sent to every executor.
     parts = stored.groupBy("part").agg(F.sum("n_ids").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
@@ -214,4 +209,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    return stored.join(offsets, "part").mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return stored.join(F.broadcast(offsets), "part").mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")
