@@ -64,7 +64,21 @@ def clean_amount(c: ColumnLike) -> Column:
 
 def hours_between(start: ColumnLike, end: ColumnLike) -> Column:
     """``end - start`` in fractional hours at microsecond precision; null if either is null."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(3.6e9)
+    return micros_between(start, end) / F.lit(3.6e9)
+
+
+def micros_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """``end - start`` of two zone-less times in microseconds, whatever the session's time zone."""
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
+def truncate_time(ts: ColumnLike, unit: str) -> Column:
+    """A zone-less time cut to its ``second`` or ``hour``, whatever the session's time zone."""
+    second = F.extract(F.lit("SECOND"), col(ts))
+    if unit == "second":
+        return col(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), second % 1)
+    return col(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.extract(F.lit("MINUTE"), col(ts)), second)
 
 
 def event_order_key(ts: ColumnLike = "event_timestamp", seq: ColumnLike = "event_id") -> Column:
@@ -95,29 +109,32 @@ def first_time_of(name: ColumnLike, stage: str, ts: ColumnLike = "event_timestam
 
 # Money is summed exactly: whole units and millionths in two integer sums, so
 # the total does not depend on the order in which partial sums meet and the
-# aggregation buffers stay fixed-width (hash aggregation). Amounts carry at
-# most 6 decimals.
+# aggregation buffers stay fixed-width (hash aggregation). What these cannot
+# hold, finer fractions and amounts of a billion or more, goes into a third sum.
 MONEY = "decimal(38,6)"
 MICROS = 1_000_000
+LARGEST_EXACT = 1e9
 
 
-def money_parts(c: ColumnLike) -> tuple[Column, Column]:
-    """Whole units and millionths of a money value, as two longs to be summed."""
+def money_parts(c: ColumnLike) -> tuple[Column, Column, Column]:
+    """Whole units and millionths of a money value as longs, and the rest as a double, to be summed."""
     x = col(c).cast("double")
-    whole = F.floor(x)
-    micros = F.round((x - whole) * F.lit(float(MICROS))).cast("bigint")
-    return whole.cast("bigint"), micros
+    exact = F.when(F.abs(x) < LARGEST_EXACT, x).when(x.isNotNull(), F.lit(0.0))
+    whole = F.floor(exact)
+    micros = F.round((exact - whole) * F.lit(float(MICROS)))
+    rest = x - (whole * F.lit(float(MICROS)) + micros) / F.lit(float(MICROS))
+    return whole.cast("bigint"), micros.cast("bigint"), rest
 
 
-def money_total(whole_sum: Column, micros_sum: Column) -> Column:
-    """The exact total of summed money parts, as a decimal."""
-    return whole_sum.cast(MONEY) + micros_sum.cast(MONEY) / F.lit(MICROS).cast(MONEY)
+def money_total(whole_sum: Column, micros_sum: Column, rest_sum: Column) -> Column:
+    """The total of summed money parts, as a double."""
+    exact = whole_sum.cast(MONEY) + micros_sum.cast(MONEY) / F.lit(MICROS).cast(MONEY)
+    return exact.cast("double") + rest_sum
 
 
 def exact_sum(c: ColumnLike) -> Column:
     """Aggregate: order-independent sum of a money column, returned as a double."""
-    whole, micros = money_parts(c)
-    return money_total(F.sum(whole), F.sum(micros)).cast("double")
+    return money_total(*map(F.sum, money_parts(c)))
 
 
 def exact_avg(c: ColumnLike) -> Column:

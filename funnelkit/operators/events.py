@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.exprs import clean_amount
+from funnelkit.functions.exprs import clean_amount, truncate_time
 from funnelkit.schema import DIMENSIONS, STAGES, UNKNOWN
 
 
@@ -42,7 +42,7 @@ def normalize_store_events(events: DataFrame) -> DataFrame:
     )
     cols = {
         "event_name": lowered,
-        "event_timestamp": F.date_trunc("second", F.col("event_timestamp")).cast("timestamp_ntz"),
+        "event_timestamp": truncate_time("event_timestamp", "second"),
         "revenue": clean_amount("revenue"),
         "reason": reason,
     }

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.exprs import clean_amount, money_parts, money_total
+from funnelkit.functions.exprs import clean_amount, money_parts, money_total, truncate_time
 from funnelkit.operators.rollup import final_stage
 from funnelkit.schema import DIMENSIONS, FLAGS, PATH_SEPARATOR, STAGES
 
@@ -28,7 +28,7 @@ def _chunked(events: DataFrame) -> DataFrame:
     ts = F.col("event_timestamp")
     chunk = F.struct(
         ts.isNull().alias("no_time"),
-        F.date_trunc("hour", ts).alias("hour"),
+        truncate_time(ts, "hour").alias("hour"),
         F.when(ts.isNull(), F.floor(F.col("event_id") / F.lit(NULL_TIME_CHUNK))).alias("block"),
     )
     return events.withColumn("_chunk", chunk)
@@ -67,7 +67,7 @@ def user_journeys(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """
     name = F.col("event_name")
     ts = F.col("event_timestamp")
-    whole, micros = money_parts(clean_amount("revenue"))
+    whole, micros, rest = money_parts(clean_amount("revenue"))
     key = [ts.isNull().alias("no_time"), ts.alias("ts"), F.col("event_id").alias("seq")]
     per_chunk = _chunked(events).groupBy(*by, "user_id", "_chunk").agg(
         _part().alias("_part"),
@@ -75,6 +75,7 @@ def user_journeys(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         *[F.min(F.when(F.col(d).isNotNull(), F.struct(*key, F.col(d).alias("v")))).alias(f"_{d}") for d in DIMENSIONS],
         F.sum(whole).alias("_whole"),
         F.sum(micros).alias("_micros"),
+        F.sum(rest).alias("_rest"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(ts).alias("_timed"),
@@ -83,7 +84,7 @@ def user_journeys(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         _joined_parts(F.col("_part")).alias("journey_path"),
         *[F.coalesce(F.max(f"_{f}"), F.lit(False)).alias(f) for f in FLAGS],
         *[F.min(f"_{d}")["v"].alias(d) for d in DIMENSIONS],
-        money_total(F.sum("_whole"), F.sum("_micros")).cast("double").alias("revenue"),
+        money_total(F.sum("_whole"), F.sum("_micros"), F.sum("_rest")).alias("revenue"),
         F.min("_first").alias("first_event"),
         F.max("_last").alias("last_event"),
         F.sum("_timed").cast("bigint").alias("event_count"),

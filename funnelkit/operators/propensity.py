@@ -391,7 +391,7 @@ def model_diagnostics(sets: DataFrame, split: DataFrame, scores: DataFrame) -> D
     below = Window.partitionBy("company_id", "step").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
     ranked = by_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     metrics = ranked.groupBy("company_id", "step").agg(
-        (F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))) / (F.sum("_pos") * F.sum("_neg"))).alias("auc"),
+        (F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))) / (F.sum("_pos").cast("double") * F.sum("_neg"))).alias("auc"),
         (F.sum("_right") / (F.sum("_pos") + F.sum("_neg"))).alias("accuracy"),
     )
     return step_counts(sets).join(metrics, ["company_id", "step"], "left").select(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.exprs import r2
+from funnelkit.functions.exprs import micros_between, r2
 from funnelkit.functions.quantiles import equal_width_histogram, exact_quantiles
 from funnelkit.operators.rollup import with_durations
 from funnelkit.schema import TRANSITIONS
@@ -29,7 +29,7 @@ def durations_long(users: DataFrame, by: Sequence[str] = BY) -> DataFrame:
             F.struct(
                 F.lit(label).alias("metric"),
                 F.col(c).alias("hours"),
-                F.timestamp_diff("MICROSECOND", F.col(f"first_{a}"), F.col(f"first_{b}")).alias("micros"),
+                micros_between(f"first_{a}", f"first_{b}").alias("micros"),
             )
             for label, c, a, b in TRANSITIONS
         ]

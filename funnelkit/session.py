@@ -32,12 +32,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that setting is
-    absent (local runs and tests) is a fresh local folder created and
-    registered as the checkpoint folder.
+    absent in local mode is a fresh local folder created and registered as the
+    checkpoint folder; on a cluster the executors could not share one.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="funnelkit-"))
         configured = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():

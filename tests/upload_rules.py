@@ -26,6 +26,10 @@ KEYWORDS = {
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
+def _not_json(name):
+    raise ValueError(name)
+
+
 def fmt_of(batch) -> str | None:
     if batch["file_type"] is not None:
         t = batch["file_type"].lower()
@@ -59,7 +63,7 @@ def parse(batch, lines):
         seen = {}
         for no, line in sorted(lines):
             try:
-                obj = json.loads(line)
+                obj = json.loads(line, parse_int=str, parse_float=str, parse_constant=_not_json)
             except ValueError:
                 continue
             if not isinstance(obj, dict):
