@@ -4,17 +4,17 @@
    it. Texts with equal sets are one node, however many copies there are.
 2. Texts that agree in eight consecutive values share a bucket. Two texts at the
    threshold share none of the 64 buckets with a chance below 1 in 100,000.
-3. In each bucket every text is compared with the bucket's smallest text. What
-   is linked forms components.
-4. Only where a bucket still holds several components are its texts compared
-   with each other, in blocks of bounded size; texts already joined are not.
-   So every link between different texts is either found or lies inside a class
-   that is already joined, without writing out all pairs of a large class.
+3. A bucket is dealt into blocks of bounded size, and each pair of blocks is a
+   group. Inside a group every pair is judged once, in the first bucket it shares.
+4. A group reports, for each text, how many rows it is linked to and one text that
+   stands for those it is joined with. So the result grows with the texts, not with
+   the pairs, although every link is found and counted.
 
 A comparison reads the MinHash values step by step. After each step the number
 of equal values gives the posterior chance that the true similarity reaches the
 threshold (uniform prior); a pair is dropped once it is below ``TOLERANCE``. The
-pairs that remain are decided exactly on their whole shingle sets.
+pairs that remain are decided exactly on their whole shingle sets. Those sets are
+large, so only the groups and texts with such pairs get them, in a second pass.
 
 Rules for unusual input: words are compared in lower case, without punctuation.
 A text of fewer than five words is one shingle. A text without words, or null,
@@ -43,7 +43,9 @@ BUCKETS, VALUES_PER_BUCKET = 64, 8
 MARKS = BUCKETS * VALUES_PER_BUCKET
 TOLERANCE = 1e-6
 STEP = 64
-BLOCK = 512
+# Texts and shingles in a block, about; a longer text is a block by itself.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
+GROUP = ("band", "bucket", "low", "high")
 
 _FACTORS = mix(np.arange(1, MARKS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -124,45 +126,68 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return found.mapInPandas(rows, f"id {found.schema['id'].dataType.simpleString()}, text_id long, size int, marks binary")
 
 
-def _in_buckets(texts: DataFrame) -> DataFrame:
-    """``bucket, text_id``: the buckets of every text."""
-    keys = F.transform(
+def _groups(texts: DataFrame) -> DataFrame:
+    """``GROUP, text_id, own``: the groups of every text, and its own block there."""
+    bands = F.transform(
         F.sequence(F.lit(0), F.lit(BUCKETS - 1)),
-        lambda i: F.xxhash64(i, F.substring(F.col("marks"), i * VALUES_PER_BUCKET + 1, F.lit(VALUES_PER_BUCKET))),
+        lambda i: F.struct(i.alias("band"), F.substring("marks", i * VALUES_PER_BUCKET + 1, F.lit(VALUES_PER_BUCKET)).alias("bucket")),
     )
-    return texts.select(F.explode(keys).alias("bucket"), "text_id")
-
-
-def _with_texts(pairs: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
-    """Add the columns of both texts of each pair, as ``a_*`` and ``b_*``."""
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("text_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
-    return pairs
-
+    placed = texts.select(F.inline(bands), "text_id", "size")
+    filled = placed.groupBy("band", "bucket").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles")).where("texts > 1")
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES))
+    shared = placed.join(filled.select("band", "bucket", blocks.alias("blocks")), ["band", "bucket"])
+    dealt = shared.withColumn("own", F.pmod(F.xxhash64("text_id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    return dealt.select("band", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text_id", "own")
 
-def _comparable(a_size, b_size):
-    """Sets of too different size cannot overlap enough."""
-    return F.least(a_size, b_size) >= SIMILARITY * F.greatest(a_size, b_size)
 
+def _gathered(members: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    """One row for each group, with lists of its members' values; a group is two blocks at most."""
+    values = ["text_id", "own", *columns]
+    return members.join(texts.select("text_id", *columns), "text_id").groupBy(*GROUP).agg(*(F.collect_list(c).alias(c) for c in values))
 
-def _comparable_sizes(sizes: np.ndarray, size: int) -> np.ndarray:
-    return np.minimum(sizes, size) >= SIMILARITY * np.maximum(sizes, size)
 
+def _likely_pairs(group) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member's number with those of later members that may be similar enough.
 
-def _candidates(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` that survive the step-by-step comparison of their MinHash values."""
+    Pairs that share an earlier bucket are left to that one, and pairs inside one
+    block to the group of that block with itself.
+    """
+    marks = np.frombuffer(b"".join(group.marks), dtype=np.uint8).reshape(-1, MARKS)
+    earlier = marks.view(np.uint64)[:, : group.band]
+    for i in range(len(marks) - 1):
+        sizes = group.size[i + 1 :]
+        other = np.minimum(sizes, group.size[i]) >= SIMILARITY * np.maximum(sizes, group.size[i])
+        if group.low != group.high:
+            other &= group.own[i + 1 :] != group.own[i]
+        j = np.flatnonzero(other) + i + 1
+        if len(j):
+            j = j[surviving(np.broadcast_to(marks[i], (len(j), MARKS)), marks[j])]
+            j = j[~(earlier[j] == earlier[i]).any(axis=1)]
+        if len(j):
+            yield i, j
+
+
+def _candidates(groups: DataFrame) -> DataFrame:
+    """``GROUP, text_id, own`` of the members that have a likely pair in the group."""
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield batch.iloc[surviving(_marks(batch["a_marks"]), _marks(batch["b_marks"]))][["a", "b"]]
+            found = []
+            for group in batch.itertuples(index=False):
+                likely = np.zeros(len(group.text_id), dtype=bool)
+                for i, j in _likely_pairs(group):
+                    likely[i] = likely[j] = True
+                key = group.band, group.bucket, group.low, group.high
+                found += [(*key, text_id, own) for text_id, own in zip(group.text_id[likely], group.own[likely])]
+            yield pd.DataFrame(found, columns=[*GROUP, "text_id", "own"])
 
-    both = _with_texts(pairs, texts, "size", "marks").where(_comparable(F.col("a_size"), F.col("b_size")))
-    return both.select("a", "b", "a_marks", "b_marks").mapInPandas(prune, "a long, b long")
+    return groups.mapInPandas(prune, "band int, bucket binary, low long, high long, text_id long, own long")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose whole shingle sets overlap enough."""
+def _shingle_sets(needed: DataFrame, texts: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``text_id, shingles`` of the needed texts, from one row of ``docs`` each."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -170,66 +195,46 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, id_col: str,
             found = [shingle_set(t, hashes) for t in batch["text"]]
             yield pd.DataFrame({"text_id": pd.array([set_id(s) for s in found], dtype="Int64"), "shingles": [s.tobytes() for s in found]})
 
-    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["a_shingles"], batch["b_shingles"]):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(shared >= SIMILARITY * (len(a) + len(b) - shared))
-            yield batch.loc[keep, ["a", "b"]]
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     sources = texts.join(needed, "text_id", "left_semi").select(F.col("source").alias("needed_id"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     read = rows.join(sources, F.col("id").eqNullSafe(F.col("needed_id")), "left_semi").mapInPandas(sets, "text_id long, shingles binary")
-    whole = materialize(read.dropDuplicates(["text_id"]), "near_copy_sets")
-    return _with_texts(pairs, whole, "shingles").select("a", "b", "a_shingles", "b_shingles").mapInPandas(exact, "a long, b long")
-
-
-def _across_components(buckets: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
-    """Candidate pairs of different components that share a bucket.
+    return read.dropDuplicates(["text_id"])
 
-    A bucket is dealt into blocks; each pair of blocks is one bounded group.
-    """
-    placed = buckets.join(components, F.col("text_id") == F.col("node"), "left").select(
-        "bucket", "text_id", F.coalesce("component", "text_id").alias("component")
-    )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    mixed = mixed.where("low <> high").select("bucket", F.ceil(F.col("members") / BLOCK).alias("blocks"))
-    inside = placed.join(mixed, "bucket").join(texts.select("text_id", "size", "marks"), "text_id")
-    block = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
-    dealt = inside.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
-    # A group has the members of two blocks at most, so it fits into one row.
-    groups = dealt.groupBy("bucket", "low", "high").agg(*(F.collect_list(c).alias(c) for c in ("text_id", "component", "size", "own", "marks")))
+def _links(groups: DataFrame) -> DataFrame:
+    """``text_id, head, linked``: the rows linked to a text in one group, and the first text it is joined with there."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.empty((0, 2), dtype=np.int64)]
+            found = []
             for group in batch.itertuples(index=False):
-                marks, n = np.frombuffer(b"".join(group.marks), dtype=np.uint8).reshape(-1, MARKS), len(group.text_id)
-                for i in range(n - 1):
-                    other = (group.component[i + 1 :] != group.component[i]) & _comparable_sizes(group.size[i + 1 :], group.size[i])
-                    if group.low != group.high:
-                        other &= group.own[i + 1 :] != group.own[i]
-                    j = np.flatnonzero(other) + i + 1
+                n = len(group.text_id)
+                starts = np.cumsum([0, *group.size[:-1]])
+                names, shingle = np.unique(np.frombuffer(b"".join(group.shingles), dtype=np.uint64), return_inverse=True)
+                head, linked = np.arange(n), np.zeros(n, dtype=np.int64)
+                for i, j in _likely_pairs(group):
+                    mine = np.zeros(len(names), dtype=np.int32)
+                    mine[shingle[starts[i] : starts[i] + group.size[i]]] = 1
+                    both = np.add.reduceat(mine[shingle], starts)[j]
+                    j = j[both >= SIMILARITY * (group.size[i] + group.size[j] - both)]
                     if len(j):
-                        j = j[surviving(np.broadcast_to(marks[i], (len(j), MARKS)), marks[j])]
-                        pair = np.column_stack([np.full(len(j), group.text_id[i]), group.text_id[j]])
-                        found.append(np.sort(pair, axis=1))
-            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+                        linked[i] += group.copies[j].sum()
+                        linked[j] += group.copies[i]
+                        joined = np.unique(head[[i, *j]])
+                        head[np.isin(head, joined)] = joined[0]
+                some = linked > 0
+                found += zip(group.text_id[some], group.text_id[head[some]], linked[some])
+            yield pd.DataFrame(found, columns=["text_id", "head", "linked"])
 
-    return groups.select("low", "high", "text_id", "component", "size", "own", "marks").mapInPandas(compare, "a long, b long").distinct()
+    return groups.mapInPandas(verify, "text_id long, head long, linked long")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, class_id, n_links`` of every row.
 
     ``class_id`` is the smallest id of the texts joined with this one, directly
-    or through others. ``n_links`` counts the other rows with an equal shingle
-    set and the different texts to which this text was found to be linked.
+    or through others. ``n_links`` counts the other rows whose shingle sets
+    overlap enough with this row's.
     """
     members = materialize(sketch(docs, id_col, text_col), "near_copy_sketches")
     texts = members.where("text_id is not null").groupBy("text_id").agg(
@@ -237,23 +242,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     texts = materialize(texts, "near_copy_texts")
 
-    buckets = _in_buckets(texts)
-    heads = buckets.groupBy("bucket").agg(F.min("text_id").alias("head"), F.max("text_id").alias("last")).where("head < last")
-    shared = materialize(buckets.join(heads.select("bucket", "head"), "bucket"), "near_copy_buckets")
-    first = shared.where("text_id <> head").select(F.col("head").alias("a"), F.col("text_id").alias("b")).distinct()
-    links = materialize(_verified(materialize(_candidates(first, texts), "near_copy_pairs"), texts, docs, id_col, text_col), "near_copy_links")
-    components = connected_components(links, "a", "b")
-
-    rest = materialize(_across_components(shared.select("bucket", "text_id"), texts, components), "near_copy_pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(materialize(_verified(rest, texts, docs, id_col, text_col), "near_copy_links"))
-        components = connected_components(links, "a", "b")
-
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("linked"))
-    named = texts.select("text_id", "source", "copies").join(components.join(degree, "node"), F.col("text_id") == F.col("node"), "left")
-    named = named.select("text_id", "source", "copies", F.coalesce("component", "text_id").alias("component"), F.coalesce("linked", F.lit(0)).alias("linked"))
+    likely = materialize(_candidates(_gathered(_groups(texts), texts, "size", "marks")), "near_copy_candidates")
+    sets = _shingle_sets(likely.select("text_id").distinct(), texts, docs, id_col, text_col)
+    whole = materialize(sets.join(texts.drop("source"), "text_id"), "near_copy_sets")
+    links = materialize(_links(_gathered(likely, whole, "size", "marks", "copies", "shingles")), "near_copy_links")
+
+    components = connected_components(links, "text_id", "head").withColumnRenamed("node", "text_id")
+    linked = links.groupBy("text_id").agg(F.sum("linked").alias("linked"))
+    named = texts.select("text_id", "source", "copies").join(components, "text_id", "left").join(linked, "text_id", "left")
+    named = named.withColumn("component", F.coalesce("component", "text_id"))
     classes = named.groupBy("component").agg(F.min("source").alias("class_id"))
-    by_text = named.join(classes, "component").select("text_id", "class_id", (F.col("copies") - 1 + F.col("linked")).alias("n_links"))
+    n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+    by_text = named.join(classes, "component").select("text_id", "class_id", n_links.alias("n_links"))
     return members.select("id", "text_id").join(by_text, "text_id", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
