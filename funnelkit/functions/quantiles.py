@@ -2,13 +2,12 @@
 
 A window ``partitionBy(group).orderBy(value)`` would sort each whole group in
 a single task, which fails when one tenant holds a third of all rows. Here
-the rows are range-partitioned on ``(group, value)`` instead, so a large
-group spreads over many partitions. Each partition is sorted locally, and a
-row's rank in its group is the number of group rows in earlier partitions
-(a small table of per-partition counts with a running sum) plus its position
-inside its own partition. Only the rows at the wanted ranks are kept.
-The ranked rows are checkpointed once, so every consumer sees the same
-placement even if a stage is recomputed.
+the rows are first counted by ``(group, value)``, so a value that most rows
+share is one row, and the distinct values are range-partitioned, so a large
+group spreads over many partitions. The rank of a value is the number of group
+rows in earlier partitions (a small table of per-partition counts with a running
+sum) plus those before it in its own partition. Only partitions that hold a
+wanted rank are looked into.
 """
 
 from __future__ import annotations
@@ -21,78 +20,66 @@ from pyspark.sql import functions as F
 from funnelkit.session import work_dir
 
 
-def _ranked_spans(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None):
-    """Range-partition and sort ``df``; return the checkpointed rows and their per-partition spans.
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None = None, extra: DataFrame | None = None) -> DataFrame:
+    """Add ``_rank``, the 0-based position of each row in its ``keys`` group by ``order``.
 
-    Spans hold, per group and partition, the first row id, the row count and
-    the number of group rows in earlier partitions (``_offset``).
+    Group keys must be non-null. Rows tied on ``order`` get distinct ranks in
+    an unspecified order; give a unique ``order`` when that matters.
+    ``extra``, if given, is a table keyed by ``keys`` whose other columns are
+    attached to every row (it must be small: one row per group).
     """
-    # Without an explicit count, adaptive execution may merge small neighbouring
-    # ranges; merged ranges stay in order, so the rank arithmetic holds.
     ranged = df.repartitionByRange(partitions, *keys, *order) if partitions else df.repartitionByRange(*keys, *order)
-    ordered = (
-        ranged.sortWithinPartitions(*keys, *order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    # The rows are read more than once (spans and the rows themselves). Range
-    # bounds come from sampling and partition ids from placement, so every
-    # read must see one materialisation: a reliable checkpoint in the shared
-    # checkpoint folder, which also survives executor loss.
+    numbered = ranged.sortWithinPartitions(*keys, *order).withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    # One placement for both reads of the rows, as for the quantiles below.
     work_dir(df.sparkSession)
-    ordered = ordered.checkpoint(eager=True)
-    spans = ordered.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    ordered = numbered.checkpoint(eager=True)
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    return ordered, spans
-
-
-def _attach_ranks(ordered: DataFrame, spans: DataFrame, keys: Sequence[str], extra: DataFrame | None = None) -> DataFrame:
-    spans = spans.select(*keys, "_pid", "_first", "_offset")
+    spans = ordered.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    spans = spans.select(*keys, "_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     if extra is not None:
         spans = spans.join(extra, list(keys))
     ranked = ordered.join(spans, [*keys, "_pid"])
     return ranked.withColumn("_rank", F.col("_offset") + F.col("_mid") - F.col("_first")).drop("_pid", "_mid", "_first", "_offset")
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None = None, extra: DataFrame | None = None) -> DataFrame:
-    """Add ``_rank``, the 0-based position of each row in its ``keys`` group by ``order``.
-
-    Group keys must be non-null. Rows tied on ``order`` get distinct ranks in
-    an unspecified order; give a unique ``order`` when that matters.
-    ``extra``, if given, is a table keyed by ``keys`` whose other columns are
-    attached to every row (it must be small: one row per group).
-    """
-    ordered, spans = _ranked_spans(df, keys, order, partitions)
-    return _attach_ranks(ordered, spans, keys, extra)
-
-
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], partitions: int | None = None) -> DataFrame:
     """Exact quantiles per group by linear interpolation at position ``p * (n - 1)``.
 
-    Returns ``keys``, ``n`` and one column per entry of ``probs``. Null
-    values are ignored; groups without values give no row. This is the
-    definition of DuckDB's ``quantile_cont`` and NumPy's default percentile.
-    The input is read once; group sizes come from the per-partition spans.
+    Returns ``keys``, ``n`` and one column per entry of ``probs``. Keys must be
+    non-null. Null values are ignored; groups without values give no row. This is
+    the definition of DuckDB's ``quantile_cont`` and NumPy's default percentile.
     """
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ordered, spans = _ranked_spans(vals, keys, ["_v"], partitions)
-    counts = spans.groupBy(*keys).agg(F.sum("_cnt").alias("n"))
-    targets = counts.select(
-        *keys,
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("_q"), (F.lit(float(p)) * (F.col("n") - 1)).alias("_pos"))
-                    for name, p in probs.items()
-                ]
-            )
-        ),
-    ).withColumns({"_lo": F.floor("_pos").cast("bigint"), "_hi": F.ceil("_pos").cast("bigint")})
-    wanted = targets.groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_list(F.array("_lo", "_hi")))).alias("_want"))
-    ranked = _attach_ranks(ordered, spans, keys, extra=wanted)
-    picked = ranked.where(F.array_contains("_want", F.col("_rank"))).select(*keys, "_rank", "_v")
+    values = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count("*").alias("_n"))
+    # Without an explicit count, adaptive execution may merge small neighbouring
+    # ranges; merged ranges stay in order, so the rank arithmetic holds.
+    ranged = values.repartitionByRange(partitions, *keys, "_v") if partitions else values.repartitionByRange(*keys, "_v")
+    # Range bounds come from sampling, so every read must see one placement: a
+    # checkpoint in the shared folder, which also survives executor loss.
+    work_dir(df.sparkSession)
+    placed = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = placed.groupBy(*keys, "_pid").agg(F.sum("_n").alias("_cnt"))
+    spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    named = F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(float(p)).alias("_p")) for name, p in probs.items()])
+    targets = (
+        spans.groupBy(*keys)
+        .agg(F.sum("_cnt").alias("n"))
+        .select(*keys, "n", F.inline(named))
+        .withColumn("_pos", F.col("_p") * (F.col("n") - 1))
+        .withColumns({"_lo": F.floor("_pos").cast("bigint"), "_hi": F.ceil("_pos").cast("bigint")})
+    )
+    ranks = targets.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
+    wanted = (
+        spans.join(ranks, list(keys))
+        .where((F.col("_rank") >= F.col("_offset")) & (F.col("_rank") < F.col("_offset") + F.col("_cnt")))
+        .groupBy(*keys, "_pid", "_offset")
+        .agg(F.collect_list("_rank").alias("_want"))
+    )
+    upto = Window.partitionBy(*keys, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ended = placed.join(wanted, [*keys, "_pid"]).withColumn("_end", F.col("_offset") + F.sum("_n").over(upto))
+    here = F.filter("_want", lambda r: (r < F.col("_end")) & (r >= F.col("_end") - F.col("_n")))
+    picked = ended.select(*keys, F.explode(here).alias("_rank"), "_v")
     lo = picked.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
     hi = picked.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})
     interp = (

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.exprs import exact_sum, pct_or_zero
+from funnelkit.functions.exprs import clean_amount, exact_sum, pct_or_zero, ratio
 from funnelkit.schema import FLAGS
 
 BY = ("company_id",)
@@ -79,3 +79,38 @@ def cohort_retention(events: DataFrame, users: DataFrame, by: Sequence[str] = BY
         "active_users",
         pct_or_zero("active_users", "cohort_users").alias("retention"),
     )
+
+
+def cohort_revenue_curve(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Purchase revenue of monthly acquisition cohorts, month by month, and its running total per user.
+
+    A user's cohort is the month of their first timed exact visit. Every cohort
+    has a row for each month up to the latest event of its group. Purchases made
+    before the cohort's month count in month 0; those without a time are left
+    out. Events are first reduced to one row per user and month, so the window
+    over a user is short however many events that user has.
+    """
+    timed = events.where(F.col("event_timestamp").isNotNull())
+    name, ts = F.col("event_name"), F.col("event_timestamp")
+    month = F.trunc(F.to_date("event_timestamp"), "month")
+    monthly = timed.groupBy(*by, "user_id", month.alias("month")).agg(
+        F.min(F.when(name == "visit", ts)).alias("first_visit"),
+        exact_sum(F.when(name == "purchase", clean_amount("revenue")).otherwise(F.lit(0.0))).alias("revenue"),
+    )
+    first = F.min("first_visit").over(Window.partitionBy(*by, "user_id"))
+    placed = monthly.withColumn("cohort", F.trunc(F.to_date(first), "month")).where(F.col("cohort").isNotNull())
+    totals = placed.groupBy(*by, "cohort", F.greatest("month", "cohort").alias("month")).agg(
+        exact_sum("revenue").alias("revenue"), F.count_if(F.col("month") == F.col("cohort")).alias("users")
+    )
+    cohorts = totals.groupBy(*by, "cohort").agg(
+        F.sum("users").alias("users"), F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("earned")
+    )
+    latest = timed.groupBy(*by).agg(F.trunc(F.to_date(F.max("event_timestamp")), "month").alias("last_month"))
+    months = F.sequence("cohort", "last_month", F.expr("INTERVAL 1 MONTH"))
+    rows = cohorts.join(latest, list(by)).select(*by, "cohort", "users", "earned", F.posexplode(months).alias("month_offset", "month"))
+    so_far = Window.partitionBy(*by, "cohort").orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("revenue", F.coalesce(F.try_element_at("earned", "month"), F.lit(0.0)))
+        .withColumn("cumulative_revenue", F.sum("revenue").over(so_far))
+        .select(*by, "cohort", "month_offset", "users", "revenue", "cumulative_revenue", ratio("cumulative_revenue", "users").alias("revenue_per_user"))
+    )

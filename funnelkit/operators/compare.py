@@ -10,6 +10,9 @@ all pairs are then rolled up in one aggregation keyed by
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from funnelkit.operators.rollup import user_rollup
 from funnelkit.schema import DIMENSIONS, FLAGS
 
 SIDES = ("a", "b")
+SIGNIFICANCE_LEVEL = 0.05
 
 
 def side_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -138,3 +142,38 @@ def segment_summary_comparison(events: DataFrame, pairs: DataFrame) -> DataFrame
             F.when(conv["a"] > conv["b"], F.col("segment_a")).when(conv["a"] < conv["b"], F.col("segment_b")).otherwise(F.lit("tie"))
         ).alias("winner"),
     )
+
+
+def segment_significance(events: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair: a two-sided two-proportion z-test of conversion to purchase.
+
+    The winner is the side with the higher rate, named only when the p-value is
+    below ``SIGNIFICANCE_LEVEL``. ``status`` is ``no_data`` (later columns null)
+    when a side has no users. ``z`` is 0 when nobody or everybody purchased.
+    """
+
+    # Spark has no error function; the table has one row per pair.
+    @F.pandas_udf("double")
+    def two_sided(z: pd.Series) -> pd.Series:
+        return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)), na_action="ignore").astype("float64")
+
+    sides = _side_users(events, pairs).groupBy("pair_id").agg(
+        *[F.count_if(F.col("side") == s).alias(f"{s}_users") for s in SIDES],
+        *[F.count_if((F.col("side") == s) & F.col("purchased")).alias(f"{s}_purchases") for s in SIDES],
+    )
+    tested = sides.where((F.col("a_users") > 0) & (F.col("b_users") > 0))
+    pooled = ratio(F.col("a_purchases") + F.col("b_purchases"), F.col("a_users") + F.col("b_users"))
+    spread = F.sqrt(pooled * (1 - pooled) * (ratio(F.lit(1), "a_users") + ratio(F.lit(1), "b_users")))
+    tested = tested.withColumns({f"{s}_rate": ratio(f"{s}_purchases", f"{s}_users") for s in SIDES})
+    tested = tested.withColumn("z", F.when(spread > 0, F.try_divide(F.col("a_rate") - F.col("b_rate"), spread)).otherwise(F.lit(0.0)))
+    tested = tested.withColumn("p", two_sided("z")).withColumn("significant", F.col("p") < SIGNIFICANCE_LEVEL)
+    higher = F.when(F.col("z") > 0, F.col("segment_a")).otherwise(F.col("segment_b"))
+    return pairs.select("pair_id", "segment_a", "segment_b").join(tested, "pair_id", "left").select(
+        "pair_id",
+        F.when(F.col("a_users").isNull(), F.lit("no_data")).otherwise(F.lit("ok")).alias("status"),
+        *[f"{s}_{c}" for c in ("users", "purchases", "rate") for s in SIDES],
+        "z",
+        F.round("p", 6).alias("p_value"),
+        "significant",
+        F.when(F.col("significant"), higher).alias("winner"),
+    )

@@ -256,6 +256,28 @@ FROM o JOIN s USING (company_id, cohort)"""
 )
 COHORT_FUNNEL_MONTHLY_SQL = _cohort_sql("month")
 
+COHORT_REVENUE_CURVE_SQL = (
+    "WITH"
+    + USERS_SQL
+    + """,
+c AS (SELECT company_id, user_id, date_trunc('month', first_visit)::DATE AS cohort FROM u WHERE first_visit IS NOT NULL),
+s AS (SELECT company_id, cohort, count(*)::BIGINT AS users FROM c GROUP BY ALL),
+l AS (SELECT company_id, date_trunc('month', max(event_timestamp))::DATE AS last_month FROM e GROUP BY company_id),
+g AS (
+  SELECT company_id, cohort, users, unnest(range(0, date_diff('month', cohort, last_month) + 1))::INT AS month_offset
+  FROM s JOIN l USING (company_id)
+),
+p AS (
+  SELECT company_id, cohort, greatest(0, date_diff('month', cohort, event_timestamp::DATE))::INT AS month_offset,
+    sum(coalesce(CASE WHEN isnan(revenue) THEN 0 ELSE revenue END, 0)::DECIMAL(38,6))::DOUBLE AS revenue
+  FROM e JOIN c USING (company_id, user_id)
+  WHERE event_name = 'purchase' AND event_timestamp IS NOT NULL GROUP BY ALL
+),
+r AS (SELECT company_id, cohort, month_offset, users, coalesce(revenue, 0) AS revenue FROM g LEFT JOIN p USING (company_id, cohort, month_offset)),
+t AS (SELECT *, sum(revenue) OVER (PARTITION BY company_id, cohort ORDER BY month_offset) AS cumulative_revenue FROM r)
+SELECT *, cumulative_revenue / users AS revenue_per_user FROM t"""
+)
+
 REVENUE_SUMMARY_SQL = (
     "WITH"
     + USERS_SQL
@@ -450,6 +472,11 @@ def cohort_funnel_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_funnel(users(spark, base_dir), "month", TENANT)
 
 
+def cohort_revenue_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant and monthly acquisition cohort, revenue per acquired user as it builds up by month."""
+    return cohorts.cohort_revenue_curve(events(spark, base_dir), TENANT)
+
+
 def revenue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant: total revenue, ARPU, ARPPU, paying users and conversion to paid."""
     return revenue.revenue_summary(users(spark, base_dir), TENANT)

@@ -147,6 +147,23 @@ SELECT pair_id, CASE WHEN ok THEN 'ok' ELSE 'no_data' END AS status, a_events, b
 FROM y"""
 )
 
+# Both sides' conversion and the z statistic; the p-value follows from z.
+SEGMENT_Z_SQL = (
+    "WITH"
+    + SIDES_SQL
+    + """,
+c AS (
+  SELECT pair_id, count_if(side = 'a') AS na, count_if(side = 'b') AS nb,
+    count_if(side = 'a' AND purchased) AS pa, count_if(side = 'b' AND purchased) AS pb
+  FROM su GROUP BY pair_id HAVING na > 0 AND nb > 0
+),
+r AS (SELECT *, (pa + pb)::DOUBLE / (na + nb) AS r FROM c)
+SELECT pair_id, CASE WHEN na IS NULL THEN 'no_data' ELSE 'ok' END AS status, na::BIGINT AS a_users, nb::BIGINT AS b_users,
+  pa::BIGINT AS a_purchases, pb::BIGINT AS b_purchases, pa::DOUBLE / na AS a_rate, pb::DOUBLE / nb AS b_rate,
+  CASE WHEN r IN (0, 1) THEN 0 ELSE (pa::DOUBLE / na - pb::DOUBLE / nb) / sqrt(r * (1 - r) * (1.0 / na + 1.0 / nb)) END::DOUBLE AS z
+FROM ab_pairs LEFT JOIN r USING (pair_id)"""
+)
+
 
 def filter_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every saved view, the ids of the events passing its filters."""
@@ -176,3 +193,8 @@ def segment_stage_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_summary_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each saved pair, per-side users, purchases, conversion, revenue, ARPU, lifts and winner."""
     return compare.segment_summary_comparison(events(spark, base_dir), read_table(spark, base_dir, "ab_pairs"))
+
+
+def segment_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each saved pair, whether the difference in conversion is significant, and the winner if so."""
+    return compare.segment_significance(events(spark, base_dir), read_table(spark, base_dir, "ab_pairs"))

@@ -21,6 +21,7 @@ CASES = [
     (r.cohort_funnel_weekly, r.COHORT_FUNNEL_WEEKLY_SQL),
     (r.cohort_funnel_monthly, r.COHORT_FUNNEL_MONTHLY_SQL),
     (r.cohort_retention_weekly, r.COHORT_RETENTION_WEEKLY_SQL),
+    (r.cohort_revenue_curve, r.COHORT_REVENUE_CURVE_SQL),
     (r.revenue_summary, r.REVENUE_SUMMARY_SQL),
     (r.revenue_distribution, r.REVENUE_DISTRIBUTION_SQL),
     (r.revenue_histogram, r.REVENUE_HISTOGRAM_SQL),

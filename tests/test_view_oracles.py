@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import pytest
 from oracle import assert_same, run_sql
 
@@ -36,3 +38,18 @@ def test_ad_hoc_filter_matches_views(spark, sf_small):
            AND event_timestamp >= TIMESTAMP '2024-03-01' AND event_timestamp < TIMESTAMP '2024-04-01'""",
     )
     assert sorted(r.event_id for r in got) == sorted(want.event_id)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_significance_matches_normal_distribution(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = v.segment_significance(spark, base).toPandas()
+    want = run_sql(base, v.SEGMENT_Z_SQL)
+    assert_same(got[list(want.columns)], want, tol=1e-9, label="segment_significance")
+    names = run_sql(base, "SELECT pair_id, segment_a, segment_b FROM ab_pairs").set_index("pair_id")
+    for row in got[got.status == "ok"].itertuples():
+        p = 2 * NormalDist().cdf(-abs(row.z))
+        assert abs(row.p_value - p) <= 1e-6
+        assert row.significant == (p < 0.05)
+        assert row.winner == (names.loc[row.pair_id, "segment_a" if row.z > 0 else "segment_b"] if p < 0.05 else None)
+    assert got[got.status == "no_data"][["a_users", "z", "p_value", "winner"]].isna().all(axis=None)
