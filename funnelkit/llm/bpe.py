@@ -2,8 +2,8 @@
 
 A tokenizer definition (the JSON format of the ``tokenizers`` library) supplies
 the vocabulary, the ranked merges, the normaliser and the word splitter. The
-merging itself is done here: a word is held as an array of part boundaries with
-the merge rank of each adjacent pair; the lowest rank is searched, the boundary
+merging itself is done here: a word is held as an array of its parts, one for each
+boundary, with the merge rank of each adjacent pair; the lowest rank is searched, the boundary
 between its two parts is deleted, and only the ranks beside it are refreshed.
 Words are short, so the repeated search is cheaper than keeping a heap.
 
@@ -19,40 +19,47 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelkit.llm.common import WHITE_SPACE
 
 NO_RANK = 1 << 60
-# Words and text pieces remembered per Python worker; a full memo starts afresh.
+# Words and text pieces remembered per Python worker; those not used for longest are forgotten.
 MEMO_SIZE = 400_000
 PIECE = re.compile(f"[^{WHITE_SPACE}]+")
+# Printable ASCII and the letters of Latin-1: their lower case and their kind are the same everywhere.
+LATIN = "".join(c for c in map(chr, range(0x21, 0x100)) if c < "\x7f" or c.isalpha() and c not in "ªµº")
 
 
-def merge_parts(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Merge adjacent symbols, lowest rank first and leftmost on a tie."""
-    bounds = list(range(len(symbols) + 1))
-    parts = list(symbols)
-    near = [ranks.get(pair, NO_RANK) for pair in zip(parts, parts[1:])]
+def merge_parts(parts: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+    """Merge adjacent parts of a word, lowest rank first and leftmost on a tie.
+
+    ``parts[i]`` is the id of the part that starts at the word's boundary ``i``, and
+    ``near[i]`` the rank of merging it with the next one. ``ranks`` is keyed by both
+    ids of a pair, and ``merged`` has the id that each rank makes.
+    """
+    near = [ranks.get(a << 32 | b, NO_RANK) for a, b in zip(parts, parts[1:])]
     while near:
         best = min(near)
         if best == NO_RANK:
             break
         i = near.index(best)
-        del bounds[i + 1]
-        parts[i] += parts.pop(i + 1)
-        del near[i]
+        parts[i] = part = merged[best]
+        # The boundary between the two parts goes, and the ranks beside it are refreshed.
+        del parts[i + 1], near[i]
         if i > 0:
-            near[i - 1] = ranks.get((parts[i - 1], parts[i]), NO_RANK)
+            near[i - 1] = ranks.get(parts[i - 1] << 32 | part, NO_RANK)
         if i < len(near):
-            near[i] = ranks.get((parts[i], parts[i + 1]), NO_RANK)
-    return ["".join(symbols[a:b]) for a, b in zip(bounds, bounds[1:])]
+            near[i] = ranks.get(part << 32 | parts[i + 1], NO_RANK)
+    return parts
 
 
 class WordBpe:
@@ -61,14 +68,15 @@ class WordBpe:
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
-        model = json.loads(definition)["model"]
+        read = json.loads(definition)
+        model = read["model"]
         rules = Tokenizer.from_str(definition)
         self.normalize, self.split = rules.normalizer, rules.pre_tokenizer
         self.vocab: dict[str, int] = model["vocab"]
         self.suffix: str = model.get("end_of_word_suffix") or ""
-        self.packed = {name: i.to_bytes(4, "little") for name, i in self.vocab.items()}
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.ranks = {self.vocab[a] << 32 | self.vocab[b]: i for i, (a, b) in enumerate(merges)}
+        self.merged = [self.vocab[a + b] for a, b in merges]
         added = {t.content: i for i, t in rules.get_added_tokens_decoder().items()}
         self.added = added
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
@@ -76,36 +84,39 @@ class WordBpe:
         self.names = np.full(max(names.values()) + 1, "", dtype=object)
         for name, i in names.items():
             self.names[i] = name
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def word(self, word: str) -> bytes:
+        self.latin_words = self._latin_splitter(read)
+        self.word = lru_cache(MEMO_SIZE)(self._word)
+        self.piece = lru_cache(MEMO_SIZE)(self._piece)
+
+    def _latin_splitter(self, definition: dict) -> Callable[[str], list[str]] | None:
+        """A quick splitter of lower-cased Latin text, if the definition lower-cases, splits by a pattern and maps bytes."""
+        steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers") or []
+        if [s["type"] for s in steps] != ["Split", "ByteLevel"] or self.normalize is None:
+            return None
+        cut, mapped = steps
+        whole = cut["behavior"] == "Removed" and cut["invert"] and not mapped["use_regex"] and not mapped["add_prefix_space"]
+        if not whole or "Regex" not in cut["pattern"] or self.normalize.normalize_str(LATIN) != LATIN.lower():
+            return None
+        find = regex.compile(cut["pattern"]["Regex"]).findall
+        letters = {ord(c): "".join(w for w, _ in self.split.pre_tokenize_str(c)) for c in LATIN.lower()}
+        return lambda text: [w.translate(letters) for w in find(text)]
+
+    def _word(self, word: str) -> bytes:
         """Ids of one split word, as little-endian unsigned 32-bit integers."""
-        found = self.words.get(word)
-        if found is None:
-            symbols = [*word[:-1], word[-1] + self.suffix]
-            known = [s for s in symbols if s in self.vocab]
-            found = b"".join([self.packed[p] for p in merge_parts(known, self.ranks)])
-            if len(self.words) >= MEMO_SIZE:
-                self.words.clear()
-            self.words[word] = found
-        return found
-
-    def piece(self, piece: str) -> bytes:
+        symbols = map(self.vocab.get, [*word[:-1], word[-1] + self.suffix])
+        parts = merge_parts([s for s in symbols if s is not None], self.ranks, self.merged)
+        return struct.pack(f"<{len(parts)}I", *parts)
+
+    def _piece(self, piece: str) -> bytes:
         """Ids of a run of text without white space; no word crosses white space."""
-        found = b"".join([self.word(w) for w, _ in self.split.pre_tokenize_str(self.normalize.normalize_str(piece)) if w])
-        if len(self.pieces) >= MEMO_SIZE:
-            self.pieces.clear()
-        self.pieces[piece] = found
-        return found
+        if self.latin_words and not piece.strip(LATIN):
+            words = self.latin_words(piece.lower())
+        else:
+            words = [w for w, _ in self.split.pre_tokenize_str(self.normalize.normalize_str(piece)) if w]
+        return b"".join(map(self.word, words))
 
     def plain(self, text: str) -> bytes:
-        pieces = PIECE.findall(text)
-        out = list(map(self.pieces.get, pieces))
-        if None in out:
-            memo = self.pieces
-            out = [memo.get(p) or self.piece(p) for p in pieces]
-        return b"".join(out)
+        return b"".join(map(self.piece, PIECE.findall(text)))
 
     def encode(self, text: str) -> bytes:
         if self.specials is None or not self.specials.search(text):

@@ -20,11 +20,12 @@ gives no segments and no rows. Other columns of the input are not read.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ from funnelkit.llm.common import WHITE_SPACE
 SEGMENT_IDS = 1 << 18
 BLOCK_IDS = 4096
 COVERED = 0.98
-MEMO_SIZE = 500_000
+MEMO_SIZE = 250_000
 
 # A word with at most one white space before it, or the white space before that. The splitters of
 # byte-level vocabularies always cut there, so each run can be encoded by itself.
@@ -107,7 +108,11 @@ class RunEncoder:
         self.library = Tokenizer.from_str(definition)
         added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.memo: dict[str, bytes] = {}
+        # Runs met lately, and those of the time before; the rest is forgotten.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Spark keeps every core busy already, and waiting threads of the library use them up.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
     def runs(self, text: str) -> list[str]:
         if self.specials is None or not self.specials.search(text):
@@ -117,14 +122,16 @@ class RunEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.memo) > MEMO_SIZE:
-            self.memo.clear()
+        if len(self.recent) > MEMO_SIZE:
+            self.recent, self.older = {}, self.recent
         runs = [self.runs(text) for text in texts]
-        codes = [list(map(self.memo.get, text)) for text in runs]
-        new = list({r for text, found in zip(runs, codes) if None in found for r, c in zip(text, found) if c is None})
+        missing = set(chain.from_iterable(runs)).difference(self.recent)
+        self.recent |= {r: self.older[r] for r in missing & self.older.keys()}
+        new = list(missing.difference(self.older))
         for run, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.memo[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return [b"".join(map(self.memo.__getitem__, text) if None in found else found) for text, found in zip(runs, codes)]
+            ids = found.ids
+            self.recent[run] = struct.pack(f"<{len(ids)}I", *ids)
+        return [b"".join(map(self.recent.__getitem__, text)) for text in runs]
 
 
 @lru_cache(maxsize=2)
