@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import cohorts, journeys, quality, revenue, segments, timing
+from funnelkit.operators import attribution, cohorts, journeys, quality, revenue, segments, timing
 from funnelkit.plans.common import TENANT, events, users
-from funnelkit.plans.funnel import USERS_SQL
+from funnelkit.plans.funnel import EVENTS_SQL, USERS_SQL
 from funnelkit.sources.tables import read_table
 
 # Users unpivoted to (dimension, value) rows with a non-null value, in SQL.
@@ -256,6 +256,30 @@ FROM o JOIN s USING (company_id, cohort)"""
 )
 COHORT_FUNNEL_MONTHLY_SQL = _cohort_sql("month")
 
+# Every purchase with each of its touches; a purchase without touches has one row with null counts.
+CHANNEL_ATTRIBUTION_SQL = (
+    "WITH"
+    + EVENTS_SQL
+    + """,
+p AS (SELECT company_id, user_id, event_id, event_timestamp AS ts,
+        coalesce(CASE WHEN isnan(revenue) THEN 0 ELSE revenue END, 0)::DOUBLE AS amount
+      FROM e WHERE event_name = 'purchase'),
+t AS (SELECT company_id, user_id, event_id, event_timestamp AS ts, traffic_source FROM e
+      WHERE event_name = 'visit' AND traffic_source IS NOT NULL AND event_timestamp IS NOT NULL),
+m AS (
+  SELECT p.company_id, p.event_id, p.amount, t.traffic_source,
+    count(*) OVER (PARTITION BY p.event_id) AS touches,
+    row_number() OVER (PARTITION BY p.event_id ORDER BY t.ts, t.event_id) AS nth
+  FROM p LEFT JOIN t ON t.company_id = p.company_id AND t.user_id = p.user_id
+    AND (t.ts < p.ts OR (t.ts = p.ts AND t.event_id < p.event_id))
+)
+SELECT company_id, traffic_source,
+  sum(CASE WHEN nth = 1 THEN amount ELSE 0 END) AS first_touch_revenue,
+  sum(CASE WHEN nth = touches THEN amount ELSE 0 END) AS last_touch_revenue,
+  sum(amount / touches) AS linear_revenue
+FROM m GROUP BY ALL"""
+)
+
 COHORT_REVENUE_CURVE_SQL = (
     "WITH"
     + USERS_SQL
@@ -477,6 +501,11 @@ def cohort_revenue_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_revenue_curve(events(spark, base_dir), TENANT)
 
 
+def channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant, purchase revenue credited to the traffic sources of earlier visits, by first, last and every touch."""
+    return attribution.channel_attribution(events(spark, base_dir), TENANT)
+
+
 def revenue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant: total revenue, ARPU, ARPPU, paying users and conversion to paid."""
     return revenue.revenue_summary(users(spark, base_dir), TENANT)

@@ -22,6 +22,7 @@ CASES = [
     (r.cohort_funnel_monthly, r.COHORT_FUNNEL_MONTHLY_SQL),
     (r.cohort_retention_weekly, r.COHORT_RETENTION_WEEKLY_SQL),
     (r.cohort_revenue_curve, r.COHORT_REVENUE_CURVE_SQL),
+    (r.channel_attribution, r.CHANNEL_ATTRIBUTION_SQL),
     (r.revenue_summary, r.REVENUE_SUMMARY_SQL),
     (r.revenue_distribution, r.REVENUE_DISTRIBUTION_SQL),
     (r.revenue_histogram, r.REVENUE_HISTOGRAM_SQL),
