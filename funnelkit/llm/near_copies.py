@@ -162,9 +162,10 @@ def _likely_pairs(group) -> Iterator[tuple[int, np.ndarray]]:
         if group.low != group.high:
             other &= group.own[i + 1 :] != group.own[i]
         j = np.flatnonzero(other) + i + 1
+        # Near copies share most buckets, so this leaves few pairs to all but the first of them.
+        j = j[~(earlier[j] == earlier[i]).any(axis=1)]
         if len(j):
             j = j[surviving(np.broadcast_to(marks[i], (len(j), MARKS)), marks[j])]
-            j = j[~(earlier[j] == earlier[i]).any(axis=1)]
         if len(j):
             yield i, j
 
