@@ -3,7 +3,7 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. ``run`` writes its result to
 shared storage and gives that to the next stage, so a lost executor costs one
 stage at most and every stage works on all that the one before has kept.
-Documents are the rows of ``documents``; rows that share an id are one document.
+Each row of ``documents`` is a document, also when its id is null or used by others.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from funnelkit.llm.common import free_name, materialize, read_columns, read_toke
 from funnelkit.sources.tables import table_path
 
 
-def _keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``, a null id included, one for each id."""
-    wanted = free_name(docs, "wanted_id")
-    kept = docs.join(ids.toDF(wanted), docs["doc_id"].eqNullSafe(F.col(wanted)), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name; written, so that the numbers stay the same."""
+    row = free_name(docs, "row")
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "pipeline_rows"), row
 
 
 def select_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +38,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies, that with the smallest id."""
-    return _keep_ids(docs, near_copies.near_copies(docs).select("class_id").distinct())
+    rows, row = _numbered(docs)
+    classes = near_copies.near_copies(rows, row).join(rows.select(row, "doc_id"), row)
+    # A document without an id stays only if no other of its class has one.
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row)).alias("first"))
+    return rows.join(first.select(F.col("first")[row].alias(row)), row, "left_semi").drop(row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without any window of a benchmark item."""
-    found = contamination.contamination(docs, read_columns(spark, sf_dir, "benchmark", "item_id", "text"))
-    return _keep_ids(docs, found.where("n_hit = 0").select("doc_id"))
+    rows, row = _numbered(docs)
+    found = contamination.contamination(rows, read_columns(spark, sf_dir, "benchmark", "item_id", "text"), id_col=row)
+    return rows.join(found.where("n_hit = 0").select(row), row, "left_semi").drop(row)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

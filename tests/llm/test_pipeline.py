@@ -28,3 +28,17 @@ def test_stages(spark, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in rows} == set(range(40))
     assert all(r.n_tokens * 4 == len(r.token_ids) for r in rows)
+
+
+def test_documents_with_equal_or_no_ids(spark, tmp_path):
+    a, b, c, d, e = (words(i) for i in range(5))
+    leaked = e + " " + words(500, 15)
+    rows = [(None, a), (None, b), (5, c), (5, d), (7, c + " more"), (None, d), (5, leaked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, words(500, 15))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def kept(stage):
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    assert kept(corpus_pipeline.drop_near_copies) == sorted([(None, a), (None, b), (5, c), (5, d), (5, leaked)], key=str)
+    assert kept(corpus_pipeline.drop_contaminated) == sorted(rows[:-1], key=str)
