@@ -1,6 +1,6 @@
 """Operators that prepare text for training language models.
 
 Each module holds one operator with its own general interface; ``jobs`` applies
-them to the tables ``documents``, ``pages``, ``conversations``, ``benchmark``
-and ``labels`` of one folder.
+them to the tables ``documents``, ``pages``, ``conversations``, ``embeddings``,
+``benchmark`` and ``labels`` of one folder.
 """

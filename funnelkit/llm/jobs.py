@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm import bpe, chat_windows, contamination, grading, main_text, near_copies, repetition, shard_table, token_files, url_filter
+from funnelkit.llm import (
+    bpe,
+    chat_windows,
+    contamination,
+    grading,
+    main_text,
+    near_copies,
+    repetition,
+    shard_table,
+    token_files,
+    top_scores,
+    turn_repair,
+    url_filter,
+    whitening,
+)
 from funnelkit.llm.common import read_columns, read_tokenizer
 from funnelkit.session import run_dir
 
@@ -93,6 +107,39 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns, for every id in ``conversations`` (``conv_id``).
+
+    A conversation without any turn left needs no edits and is empty.
+    """
+    report, repaired = turn_repair.repair(turns)
+    line = F.concat("role", F.lit(":"), "text").alias("line")
+    counts = [c for c in report.columns if c not in ("conv_id", "audit")]
+    # Ids, reports and turns are grouped together, so a null id needs no special join.
+    parts = (
+        conversations.select("conv_id")
+        .unionByName(report.select("conv_id", F.struct(*counts, "audit").alias("report")), allowMissingColumns=True)
+        .unionByName(repaired.select("conv_id", F.struct("place", line).alias("turn")), allowMissingColumns=True)
+    )
+    whole = parts.groupBy("conv_id").agg(F.max("report").alias("report"), F.array_sort(F.collect_list("turn")).alias("turns"))
+    return whole.select(
+        "conv_id",
+        *(F.coalesce(F.col("report")[c], F.lit(0)).alias(c) for c in counts),
+        F.coalesce("report.audit", F.lit("")).alias("audit"),
+        F.sha2(F.array_join("turns.line", "\n"), 256).alias("repaired_sha256"),
+    )
+
+
+def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five other vectors most like each fiftieth one."""
+    return top_scores.top_scores(read_columns(spark, base_dir, "embeddings", "vec_id", "embedding"), F.col("id") % 50 == 0)
+
+
+def whiten_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's coordinates along the four strongest components, with unit variance."""
+    return whitening.whiten(read_columns(spark, base_dir, "embeddings", "vec_id", "embedding"))
+
+
 def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document that lie in windows of benchmark items, and the items found."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
