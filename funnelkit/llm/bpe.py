@@ -5,7 +5,8 @@ the vocabulary, the ranked merges, the normaliser and the word splitter. The
 merging itself is done here: a word is held as an array of its parts, one for each
 boundary, with the merge rank of each adjacent pair; the lowest rank is searched, the boundary
 between its two parts is deleted, and only the ranks beside it are refreshed.
-Words are short, so the repeated search is cheaper than keeping a heap.
+Words are short, so the repeated search is cheaper than keeping a heap; words of
+more than ``LONG_WORD`` parts get one, which merges the same pairs in the same order.
 
 Rules for unusual input: a null or empty text has no ids and decodes to the
 empty text; strings of added tokens (``<|endoftext|>``) inside a text become
@@ -17,6 +18,7 @@ influence, and an empty table gives an empty table.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import re
 import struct
@@ -32,8 +34,10 @@ from pyspark.sql import functions as F
 from funnelkit.llm.common import WHITE_SPACE
 
 NO_RANK = 1 << 60
-# Words and text pieces remembered per Python worker; those not used for longest are forgotten.
-MEMO_SIZE = 400_000
+# Short text pieces remembered per Python worker; those not used for longest are forgotten.
+MEMO_SIZE = 150_000
+SHORT_PIECE = 40
+LONG_WORD = 250
 PIECE = re.compile(f"[^{WHITE_SPACE}]+")
 # Printable ASCII and the letters of Latin-1: their lower case and their kind are the same everywhere.
 LATIN = "".join(c for c in map(chr, range(0x21, 0x100)) if c < "\x7f" or c.isalpha() and c not in "ªµº")
@@ -62,8 +66,30 @@ def merge_parts(parts: list[int], ranks: dict[int, int], merged: list[int]) -> l
     return parts
 
 
+def merge_long(parts: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+    """``merge_parts`` for long words: candidate pairs wait in a heap, in order of rank and place."""
+    n = len(parts)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    heap = [(rank, i) for i in range(n - 1) if (rank := ranks.get(parts[i] << 32 | parts[i + 1], NO_RANK)) < NO_RANK]
+    heapq.heapify(heap)
+    while heap:
+        rank, i = heapq.heappop(heap)
+        j = after[i]
+        # Skip pairs of which a part has been merged away or has changed since.
+        if parts[i] < 0 or j >= n or ranks.get(parts[i] << 32 | parts[j], NO_RANK) != rank:
+            continue
+        parts[i], parts[j] = merged[rank], -1
+        after[i] = k = after[j]
+        if k < n:
+            before[k] = i
+        for a, b in ((before[i], i), (i, k)):
+            if a >= 0 and b < n and (new := ranks.get(parts[a] << 32 | parts[b], NO_RANK)) < NO_RANK:
+                heapq.heappush(heap, (new, a))
+    return [p for p in parts if p >= 0]
+
+
 class WordBpe:
-    """Encoder and decoder of one tokenizer definition, with memos of words already merged."""
+    """Encoder and decoder of one tokenizer definition, with a memo of pieces already encoded."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -85,8 +111,7 @@ class WordBpe:
         for name, i in names.items():
             self.names[i] = name
         self.latin_words = self._latin_splitter(read)
-        self.word = lru_cache(MEMO_SIZE)(self._word)
-        self.piece = lru_cache(MEMO_SIZE)(self._piece)
+        self.known = lru_cache(MEMO_SIZE)(self.piece)
 
     def _latin_splitter(self, definition: dict) -> Callable[[str], list[str]] | None:
         """A quick splitter of lower-cased Latin text, if the definition lower-cases, splits by a pattern and maps bytes."""
@@ -101,13 +126,14 @@ class WordBpe:
         letters = {ord(c): "".join(w for w, _ in self.split.pre_tokenize_str(c)) for c in LATIN.lower()}
         return lambda text: [w.translate(letters) for w in find(text)]
 
-    def _word(self, word: str) -> bytes:
+    def word(self, word: str) -> bytes:
         """Ids of one split word, as little-endian unsigned 32-bit integers."""
         symbols = map(self.vocab.get, [*word[:-1], word[-1] + self.suffix])
-        parts = merge_parts([s for s in symbols if s is not None], self.ranks, self.merged)
+        parts = [s for s in symbols if s is not None]
+        parts = (merge_parts if len(parts) <= LONG_WORD else merge_long)(parts, self.ranks, self.merged)
         return struct.pack(f"<{len(parts)}I", *parts)
 
-    def _piece(self, piece: str) -> bytes:
+    def piece(self, piece: str) -> bytes:
         """Ids of a run of text without white space; no word crosses white space."""
         if self.latin_words and not piece.strip(LATIN):
             words = self.latin_words(piece.lower())
@@ -116,7 +142,7 @@ class WordBpe:
         return b"".join(map(self.word, words))
 
     def plain(self, text: str) -> bytes:
-        return b"".join(map(self.piece, PIECE.findall(text)))
+        return b"".join([self.known(p) if len(p) <= SHORT_PIECE else self.piece(p) for p in PIECE.findall(text)])
 
     def encode(self, text: str) -> bytes:
         if self.specials is None or not self.specials.search(text):
@@ -166,6 +192,20 @@ def encoder(spark, definition: str) -> Callable[[Column], Column]:
     return bpe_encode.asNondeterministic()
 
 
+def round_trip(spark, definition: str) -> Callable[[Column], Column]:
+    """``text -> struct(ids, decoded)``: what ``encoder`` and then ``decoder`` give, in one pass of one Python worker."""
+    source = _Definition(definition, spark)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def bpe_round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = _loaded(source.digest, source)
+        for texts in batches:
+            ids = [bpe.encode(t) if t else b"" for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([bpe.decode(b) if b else "" for b in ids], dtype=object)})
+
+    return bpe_round_trip.asNondeterministic()
+
+
 def decoder(spark, definition: str) -> Callable[[Column], Column]:
     """``token ids -> text``, the inverse direction of ``encoder``."""
     source = _Definition(definition, spark)

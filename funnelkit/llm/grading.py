@@ -39,7 +39,7 @@ RIDGE = 2.0
 STEPS = 150
 # A document is kept when the top grade is at least this likely.
 KEEP_FROM = 0.5
-MEMO_SIZE = 400_000
+MEMO_SIZE = 150_000
 
 CORE = re.compile(r"^([\W_]*)(.*?)([\W_]*)$", re.DOTALL)
 GRADES = "expected_grade double, top_probability double"

@@ -56,14 +56,12 @@ def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document with the word-level vocabulary and decode it again."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
-    definition = read_tokenizer(WORD_VOCABULARY)
-    coded = docs.select("doc_id", bpe.encoder(spark, definition)(F.col("text")).alias("ids"))
-    decoded = coded.withColumn("decoded", bpe.decoder(spark, definition)(F.col("ids")))
-    return decoded.select(
+    coded = docs.select("doc_id", bpe.round_trip(spark, read_tokenizer(WORD_VOCABULARY))(F.col("text")).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -9,7 +9,7 @@ from hashlib import blake2b
 import numpy as np
 
 WORD = re.compile(r"\w+")
-MEMO_SIZE = 500_000
+MEMO_SIZE = 150_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
