@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.operators import ingest
+from funnelkit.operators import ingest, tenants
 from funnelkit.operators.events import distinct_events, normalize_store_events as normalize
 from funnelkit.operators.funnel import funnel_summary
 from funnelkit.operators.rollup import user_rollup
@@ -21,7 +21,7 @@ from funnelkit.plans.funnel import EVENTS_SQL
 from funnelkit.schema import DIMENSIONS
 from funnelkit.session import run_dir
 from funnelkit.sources import files, uploads
-from funnelkit.sources.store import TenantStore, organize
+from funnelkit.sources.store import APPEND, TenantStore, organize
 from funnelkit.sources.tables import read_table
 
 NORMALIZED_COLUMNS = (
@@ -134,10 +134,11 @@ def build_store(spark: SparkSession, base_dir: str, root: str) -> TenantStore:
     store = TenantStore(spark, root)
     landed = organize(read_table(spark, base_dir, "funnel_events"))
     normalized = normalize(distinct_events(landed, EVENT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = normalized.where(F.col("kept")).withColumn("source_batch", F.lit(None).cast("bigint"))
-    store.write_events(kept, replace_all=True, organized=True)
+    kept = normalized.where("kept").withColumn("source", F.lit("landed"))
     store.write_quarantine(normalized.where(~F.col("kept")), organized=True)
-    store.write_tenants(read_table(spark, base_dir, "companies"))
+    store.register(read_table(spark, base_dir, "companies"))
+    parts = kept.groupBy("company_id").agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+    store.add(kept, parts.withColumns({"kind": F.lit(APPEND), "seq": F.lit(0), "source": F.lit("landed")}), organized=True)
     normalized.unpersist()
     return store
 
@@ -275,3 +276,16 @@ def tenant_registry_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tenant registry after every accepted batch registered or touched its tenant."""
     store, _ = _ingested(spark, base_dir, "registry")
     return store.tenants()
+
+
+def consolidate_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tenants after all uploads, with double registrations folded into one."""
+    store, _ = _ingested(spark, base_dir, "consolidate")
+    tenants.consolidate_tenants(store)
+    return tenants.consolidation_report(store)
+
+
+def version_tenant_stores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline numbers of every version that the uploads made of each tenant's store."""
+    store, _ = _ingested(spark, base_dir, "versions")
+    return tenants.tenant_versions(store)

@@ -60,7 +60,6 @@ def test_mapping(spark, case):
     want = sorted(
         (bid, t, s)
         for bid, e in ev.items()
-        if e["format"] is not None and (e["columns"] or e["records"])
         for t, s in e["mapping"].items()
     )
     assert got == want

@@ -157,7 +157,7 @@ def evaluate(batches, lines_by_batch):
     out = {}
     for b in batches:
         f, cols, recs = parse(b, lines_by_batch.get(b["batch_id"], []))
-        m = mapping(b, cols) if f is not None and (cols or recs) else {}
+        m = mapping(b, cols) if cols or b["column_map"] is not None else {}
         eff = effective(cols, m)
         prepared = []
         for no, rec in recs:
