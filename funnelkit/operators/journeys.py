@@ -103,13 +103,13 @@ def user_journeys(events: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     )
 
 
-def top_revenue_users(users: DataFrame, n: int = 100, by: Sequence[str] = BY) -> DataFrame:
-    """Per group the ``n`` users with most revenue (ties by ``user_id``), with ``rank``.
+def top_revenue_users(users: DataFrame, n: int = 100, by: Sequence[str] = BY, ties: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per group the ``n`` users with most revenue (equal ones in the order of ``ties``), with ``rank``.
 
     The row-number filter becomes a per-partition group limit before the
     shuffle, so each input split sends at most ``n`` rows per group.
     """
-    w = Window.partitionBy(*by).orderBy(F.col("revenue").desc(), F.col("user_id").asc())
+    w = Window.partitionBy(*by).orderBy(F.col("revenue").desc(), *ties)
     return users.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 

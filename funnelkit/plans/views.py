@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import compare, views
+from funnelkit.operators.rollup import user_rollup
 from funnelkit.plans.common import events
 from funnelkit.plans.funnel import EVENTS_SQL
 from funnelkit.session import run_dir
@@ -185,6 +186,24 @@ def filtered_view_funnels(spark: SparkSession, base_dir: str) -> DataFrame:
     return view_funnels(events(spark, base_dir), read_table(spark, base_dir, "view_filters"), out)
 
 
+def refresh_views(events_df: DataFrame, view_filters: DataFrame, out_dir: str) -> DataFrame:
+    """Rebuild every report panel of every view and write them by view; returns what was written.
+
+    The log is read once, for the users of all views; the reports start from those.
+    """
+    spark = events_df.sparkSession
+    users = user_rollup(views.filter_events(events_df, view_filters), ("filter_id", "company_id"))
+    users.write.parquet(f"{out_dir}/users")
+    panels = views.dashboard_panels(spark.read.schema(users.schema).parquet(f"{out_dir}/users"))
+    panels.repartition("filter_id").write.partitionBy("filter_id").parquet(f"{out_dir}/panels")
+    return spark.read.schema(panels.schema).parquet(f"{out_dir}/panels").select(*panels.columns)
+
+
+def refresh_saved_dashboards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All report panels of every saved view, from the events that the view selects."""
+    return refresh_views(events(spark, base_dir), read_table(spark, base_dir, "view_filters"), run_dir(spark, "dashboards"))
+
+
 def segment_stage_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each saved pair, both segments' stage counts and step rates with difference and lift."""
     return compare.segment_stage_comparison(events(spark, base_dir), read_table(spark, base_dir, "ab_pairs"))
