@@ -26,6 +26,7 @@ from funnelkit.llm import (
 )
 from funnelkit.llm.common import read_columns, read_tokenizer
 from funnelkit.session import run_dir
+from funnelkit.sources.tables import table_path
 
 # Host, path prefix and verdict of the maintained list.
 URL_RULES = [
@@ -188,5 +189,8 @@ def grade_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def place_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return shard_table.place(read_columns(spark, base_dir, "documents", "doc_id"), "doc_id", SHARDS)
+    """Write all documents to shards, and read back where each of them is."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    path = run_dir(spark, "document_shards")
+    shard_table.write_shards(docs, path, "doc_id", SHARDS)
+    return shard_table.read_shards(spark, path, docs.schema).select("doc_id", "shard")

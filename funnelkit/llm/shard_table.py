@@ -21,6 +21,7 @@ from hashlib import blake2b
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from funnelkit.llm.common import free_name
 
@@ -67,6 +68,16 @@ def place(df: DataFrame, key_col: str, shards: list[str], size: int = TABLE_SIZE
 
 
 def write_shards(df: DataFrame, path: str, key_col: str, shards: list[str], size: int = TABLE_SIZE) -> None:
-    """Write ``df`` to the new folder ``path``, with a subfolder for each shard."""
+    """Write ``df`` to the new folder ``path``, with a subfolder for each shard.
+
+    Rows are brought together by shard, so shards get few files. Spark splits large shards
+    and merges small ones into files of the size that the session advises.
+    """
     placed = place(df, key_col, shards, size)
-    placed.drop(placed.columns[-2]).write.partitionBy(placed.columns[-1]).parquet(path)
+    slot, shard = placed.columns[-2:]
+    placed.drop(slot).hint("rebalance", shard).write.partitionBy(shard).parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, columns: StructType, shard: str = "shard") -> DataFrame:
+    """The rows that ``write_shards`` wrote, with their shard; ``columns`` is the schema of what was written."""
+    return spark.read.schema(StructType([*columns.fields, StructField(shard, StringType())])).parquet(path)

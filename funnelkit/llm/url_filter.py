@@ -11,8 +11,9 @@ one inside it is already a rule. An inverted index lists each rule under its
 rarest token, so a url is compared only with rules that share that token. A url
 with any matching rule is blocked.
 
-Support bounds the rules: a url of n tokens supports at most a fixed number of
-sets of up to ``MAX_TOKENS`` tokens, so their number does not grow with the data.
+Sets may have any length. So that a long path shared by many urls does not give every
+combination of its parts, tokens that always occur together are mined as one: the first
+of them stands for all, and when it is a rule alone, so is each of the others.
 
 Rules for unusual input: host and path of a null url, or one without ``://``, are
 empty and no listed rule fits; its verdict is allow. Equal urls get equal
@@ -32,7 +33,6 @@ from funnelkit.llm.main_text import host_of
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.0005
 MIN_CONFIDENCE = 0.8
-MAX_TOKENS = 3
 BAD = "label=bad"
 
 
@@ -50,15 +50,28 @@ def tokens(url: Column) -> Column:
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``rule_tokens, support, confidence`` of the token sets that tell bad urls, from ``url, bad``."""
-    baskets = labelled.where("url is not null and bad is not null").select(
-        F.when(F.col("bad"), F.array_append(tokens(F.col("url")), BAD)).otherwise(tokens(F.col("url"))).alias("items")
-    )
+    known = labelled.where("url is not null and bad is not null")
+    rows = materialize(known.select(F.monotonically_increasing_id().alias("row"), "bad", tokens(F.col("url")).alias("tokens")), "url_baskets")
+    total = max(1, rows.count())
     # Sets below the support cannot be rules; at least three urls must agree.
-    total = max(1, baskets.count())
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min(1.0, 3 / total)), minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", BAD) & (F.size("antecedent") <= MAX_TOKENS))
-    found = materialize(rules.select(F.array_sort("antecedent").alias("rule_tokens"), "support", "confidence"), "url_rules")
-    # Drop a rule when one of its tokens alone, or a pair of them, is a rule already.
+    support = max(min_support, min(1.0, 3 / total))
+    single = rows.select("row", "bad", F.explode("tokens").alias("token"))
+    places = single.groupBy("token").agg(F.count("*").alias("urls"), F.bit_xor(F.xxhash64("row")).alias("where"))
+    together = materialize(
+        places.where(F.col("urls") >= support * total).groupBy("urls", "where").agg(F.array_sort(F.collect_list("token")).alias("same")), "url_tokens"
+    )
+    used = single.join(together.select(F.col("same")[0].alias("token")), "token")
+    baskets = used.groupBy("row", "bad").agg(F.collect_list("token").alias("items")).select(
+        F.when(F.col("bad"), F.array_append("items", BAD)).otherwise(F.col("items")).alias("items")
+    )
+    # The support is a share of the urls that are left, so that it stays the same number of urls.
+    left = max(1, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support * total / left), minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.array_sort("antecedent").alias("rule_tokens"), "support", "confidence")
+    same = rules.where(F.size("rule_tokens") == 1).join(together, F.col("rule_tokens")[0] == F.col("same")[0])
+    others = same.select(F.explode(F.slice("same", 2, 2**31 - 1)).alias("token"), "support", "confidence")
+    found = materialize(rules.unionByName(others.select(F.array("token").alias("rule_tokens"), "support", "confidence")), "url_rules")
+    # Drop a rule when a part of its tokens is a rule already.
     shorter = found.select(F.col("rule_tokens").alias("short"), F.col("rule_tokens")[0].alias("token"))
     inside = found.select("rule_tokens", F.explode("rule_tokens").alias("token")).join(shorter, "token")
     longer = inside.where((F.size("short") < F.size("rule_tokens")) & (F.size(F.array_except("short", "rule_tokens")) == 0))
