@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from funnelkit.llm.common import WHITE_SPACE
 
 NO_RANK = 1 << 60
-# Short text pieces remembered per Python worker; those not used for longest are forgotten.
-MEMO_SIZE = 150_000
-SHORT_PIECE = 40
+# Short text pieces, and as many words, remembered per Python worker; those not used for longest are forgotten.
+MEMO_SIZE = 250_000
+SHORT = 40
 LONG_WORD = 250
 PIECE = re.compile(f"[^{WHITE_SPACE}]+")
 # Printable ASCII and the letters of Latin-1: their lower case and their kind are the same everywhere.
@@ -89,7 +89,7 @@ def merge_long(parts: list[int], ranks: dict[int, int], merged: list[int]) -> li
 
 
 class WordBpe:
-    """Encoder and decoder of one tokenizer definition, with a memo of pieces already encoded."""
+    """Encoder and decoder of one tokenizer definition, with memos of pieces and words already encoded."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -112,6 +112,7 @@ class WordBpe:
             self.names[i] = name
         self.latin_words = self._latin_splitter(read)
         self.known = lru_cache(MEMO_SIZE)(self.piece)
+        self.known_word = lru_cache(MEMO_SIZE)(self.word)
 
     def _latin_splitter(self, definition: dict) -> Callable[[str], list[str]] | None:
         """A quick splitter of lower-cased Latin text, if the definition lower-cases, splits by a pattern and maps bytes."""
@@ -139,10 +140,10 @@ class WordBpe:
             words = self.latin_words(piece.lower())
         else:
             words = [w for w, _ in self.split.pre_tokenize_str(self.normalize.normalize_str(piece)) if w]
-        return b"".join(map(self.word, words))
+        return b"".join([self.known_word(w) if len(w) <= SHORT else self.word(w) for w in words])
 
     def plain(self, text: str) -> bytes:
-        return b"".join([self.known(p) if len(p) <= SHORT_PIECE else self.piece(p) for p in PIECE.findall(text)])
+        return b"".join([self.known(p) if len(p) <= SHORT else self.piece(p) for p in PIECE.findall(text)])
 
     def encode(self, text: str) -> bytes:
         if self.specials is None or not self.specials.search(text):
