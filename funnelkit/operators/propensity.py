@@ -12,7 +12,8 @@ of segment combinations, not with users. Two solvers share that input:
 
 - ``fit_step_models`` (default): each (tenant, step) block of cells is solved
   exactly by Newton's method in one grouped pandas task; all blocks run in a
-  single Spark job.
+  single Spark job. A cell has one feature for each dimension, so sums over cells stand in
+  for the matrix of cells by features, and memory grows with their number only.
 - ``fit_step_models_mllib``: all blocks in **one** MLlib run. Each (tenant,
   step) gets its own coordinates; the objective is a sum over blocks with a
   separable penalty, so the joint minimiser is each block's own minimiser.
@@ -56,26 +57,26 @@ def feature_levels(users: DataFrame) -> DataFrame:
 
     Levels are the distinct values over all the tenant's users, sorted by
     code point within each dimension; indices run over traffic source, then
-    device, then country features. The table is tenant × level sized.
+    device, then country features. The table is tenant × level sized, and ranked in ranges of
+    values, so a tenant with very many levels is not sorted in one task.
     """
     m = model_users(users)
     pairs = F.array(
         *[F.struct(F.lit(i).alias("dim_order"), F.lit(d).alias("dimension"), F.col(d).alias("value")) for i, d in enumerate(DIMENSIONS)]
     )
     levels = m.select("company_id", F.inline(pairs)).distinct()
-    within = Window.partitionBy("company_id", "dimension").orderBy("value")
     sizes = levels.groupBy("company_id", "dim_order").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("company_id").orderBy("dim_order").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (
-        levels.withColumn("_pos", F.row_number().over(within) - 1)
+        rank_within(levels, ["company_id", "dimension"], ["value"])
         .join(offsets, ["company_id", "dim_order"])
         .select(
             "company_id",
             "dimension",
             "value",
             F.concat(F.col("dimension"), F.lit("_"), F.col("value")).alias("feature"),
-            (F.col("_offset") + F.col("_pos")).cast("int").alias("feature_index"),
+            (F.col("_offset") + F.col("_rank")).cast("int").alias("feature_index"),
         )
     )
 
@@ -267,34 +268,52 @@ def newton_logistic(cells, tol: float = 1e-10, max_iter: int = 100):
     ``cells`` is a pandas frame of one (tenant, step): one-hot indices, label
     and weight. The last coordinate is the intercept. Newton's method with a
     backtracking line search; the objective is strongly convex, so it
-    converges to the unique minimiser.
+    converges to the unique minimiser. Each step solves its equations by conjugate
+    gradients, which only need the curvature along one direction at a time. The gradient's limit
+    is ``tol`` for each unit of weight, since its rounding errors grow with the weights.
     """
     import numpy as np
 
     nf = int(cells["_nf"].iloc[0])
-    n = len(cells)
-    x = np.zeros((n, nf + 1))
-    rows = np.arange(n)
-    for d in DIMENSIONS:
-        x[rows, cells[f"_i_{d}"].to_numpy()] = 1.0
-    x[:, nf] = 1.0
+    used = [*(cells[f"_i_{d}"].to_numpy() for d in DIMENSIONS), np.full(len(cells), nf)]
     y = np.where(cells["label"].to_numpy() == 1, 1.0, -1.0)
     c = cells["weight"].to_numpy()
+    limit = tol * max(1.0, c.sum() * 1e-3)
+
+    def of_cells(w):
+        return sum(w[i] for i in used)
+
+    def of_features(values):
+        return sum(np.bincount(i, weights=values, minlength=nf + 1) for i in used)
 
     def objective(w):
-        m = y * (x @ w)
-        return 0.5 * w @ w + np.sum(c * np.logaddexp(0.0, -m))
+        return 0.5 * w @ w + np.sum(c * np.logaddexp(0.0, -y * of_cells(w)))
+
+    def newton_step(grad, curvature):
+        scale = 1.0 + of_features(curvature)
+        step, left = np.zeros(nf + 1), grad.copy()
+        along = scaled = left / scale
+        size = start = left @ scaled
+        for _ in range(10 * (nf + 1)):
+            if size <= 1e-24 * start:
+                break
+            bent = along + of_features(curvature * of_cells(along))
+            length = size / (along @ bent)
+            step, left = step + length * along, left - length * bent
+            scaled = left / scale
+            size, before = left @ scaled, size
+            along = scaled + size / before * along
+        return step
 
     w = np.zeros(nf + 1)
     f = objective(w)
     for _ in range(max_iter):
-        z = x @ w
+        z = of_cells(w)
         p = 1.0 / (1.0 + np.exp(-z))
-        grad = w - x.T @ (c * y * (1.0 / (1.0 + np.exp(y * z))))
-        if np.max(np.abs(grad)) < tol:
+        grad = w - of_features(c * y / (1.0 + np.exp(y * z)))
+        if np.max(np.abs(grad)) < limit:
             break
-        h = np.eye(nf + 1) + (x * (c * p * (1.0 - p))[:, None]).T @ x
-        step = np.linalg.solve(h, grad)
+        step = newton_step(grad, c * p * (1.0 - p))
         t = 1.0
         while True:
             cand = w - t * step

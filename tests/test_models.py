@@ -10,13 +10,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from oracle import assert_same, run_sql
+from pyspark.sql import functions as F
 
 from funnelkit.operators import propensity as pm
 from funnelkit.operators import scenarios as sc
 from funnelkit.plans import models
 from funnelkit.plans.common import users
+from funnelkit.schema import DIMENSIONS
+from funnelkit.sources.tables import read_table
 
 SQL_CASES = [
     (models.encode_features, models.ENCODE_FEATURES_SQL),
@@ -101,8 +105,6 @@ def test_newton_agrees_with_mllib(fitted):
 
 
 def test_scores_and_lift_laws(spark, fitted, sf_small):
-    from funnelkit.sources.tables import read_table
-
     scores = pm.score_users(fitted["sets"], fitted["coef_df"])
     p = scores.toPandas()
     assert ((p.p >= 0) & (p.p <= 1)).all()
@@ -122,6 +124,60 @@ def test_model_scenarios_zero_lift(spark, sf_small):
     assert np.allclose(nested.purchases, nested.base_purchases)
 
 
+def test_sparse_fit_equals_dense_newton():
+    """Coefficients of made-up cells against Newton steps on the full matrix."""
+    draw = np.random.default_rng(2)
+    sizes, n = [5, 3, 40], 400
+    starts = np.cumsum([0, *sizes])
+    cells = pd.DataFrame({f"_i_{d}": start + draw.integers(0, k, n) for d, k, start in zip(DIMENSIONS, sizes, starts)})
+    cells["label"], cells["weight"], cells["_nf"] = draw.integers(0, 2, n), draw.integers(1, 10_000, n).astype(float), starts[-1]
+    x = np.zeros((n, starts[-1] + 1))
+    x[:, -1] = 1
+    for d in DIMENSIONS:
+        x[np.arange(n), cells[f"_i_{d}"]] = 1
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ w))
+        slope = w + x.T @ (cells["weight"] * (p - cells["label"]))
+        w = w - np.linalg.solve(np.eye(len(w)) + (x.T * (cells["weight"] * p * (1 - p)).to_numpy()) @ x, slope)
+    assert np.abs(pm.newton_logistic(cells) - w).max() < 1e-6
+
+
+def test_auc_counts_ranked_pairs(spark):
+    """Hold-out AUC and accuracy of made-up scores with ties, against every pair."""
+    draw = np.random.default_rng(3)
+    rows = [(1, s, f"u{i}", int(draw.random() < 0.4), float(draw.integers(0, 6) / 5), bool(i % 3)) for s in (1, 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "company_id long, step int, user_id string, label int, p double, in_test boolean")
+    sets = df.select("company_id", "step", F.lit(60).alias("n_samples"), F.lit(24).alias("n_positive"), F.lit(True).alias("trainable"), F.lit(0.4).alias("base_rate"))
+    for r in pm.model_diagnostics(sets, df.drop("p", "label"), df).collect():
+        held = [(p, label) for _, s, _, label, p, test in rows if s == r.step and test]
+        pairs = [(a > b) + (a == b) / 2 for a, x in held if x for b, y in held if not y]
+        assert r.auc == pytest.approx(sum(pairs) / len(pairs)) and r.accuracy == pytest.approx(np.mean([(p >= 0.5) == x for p, x in held]))
+
+
+def test_strongest_features(spark):
+    """The feature matrix and top drivers of made-up coefficients, equal strengths included."""
+    rows = [(1, 1, "(intercept)", 9.0), (1, 1, "a", -2.0), (1, 1, "b", 1.0), (1, 2, "b", 2.0), (1, 2, "c", 0.5), (2, 3, "z", 0.0)]
+    df = spark.createDataFrame(rows, "company_id long, step int, feature string, coefficient double")
+    top = sorted(map(tuple, pm.feature_importance(df, 2).collect()))
+    cells = {("a", 1): -2.0, ("b", 1): 1.0, ("b", 2): 2.0}
+    want = [(1, f, rank, s, cells.get((f, s), 0.0)) for rank, f in enumerate("ab", 1) for s in (1, 2, 3)] + [(2, "z", 1, s, 0.0) for s in (1, 2, 3)]
+    assert top == sorted(want)
+    assert sorted(map(tuple, pm.top_drivers(df).collect())) == [(1, 1, "a", -2.0, "hurts"), (1, 2, "b", 2.0, "drives"), (2, 3, "z", 0.0, "hurts")]
+
+
+def test_projected_ratio_is_that_of_lifted_sums(spark, sf_small, fitted):
+    """A trained step's projected signups: actual ones times the ratio of lifted to plain probabilities."""
+    projected = {(r.company_id, r.scenario): r for r in models.model_scenarios(spark, sf_small).collect()}
+    scores = pm.score_users(fitted["sets"], fitted["coef_df"]).where("step = 1 and model = 'logistic'").toPandas()
+    lifts = {r.scenario: r.lift1 for r in read_table(spark, sf_small, "scenarios").collect()}
+    for company, p in scores.groupby("company_id")["p"]:
+        for scenario, lift in lifts.items():
+            row, q = projected[company, scenario], p.clip(1e-6, 1 - 1e-6)
+            lifted = q * (1 + lift) / (1 + q * lift) if lift else p
+            assert row.signups == pytest.approx(min(row.base_signups * lifted.sum() / p.sum(), row.visitors), rel=1e-6)
+
+
 def test_diagnostics(spark, sf_small):
     d = models.model_diagnostics(spark, sf_small).toPandas()
     trained = d[d.trained]
