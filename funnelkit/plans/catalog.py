@@ -19,7 +19,7 @@ def jobs() -> dict[str, Job]:
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
                 continue
-            if name in ("build_store", "view_funnels", "refresh_views"):
+            if name in ("build_store", "landed_store", "view_funnels", "refresh_views"):
                 continue
             found[name] = fn
     return dict(sorted(found.items()))

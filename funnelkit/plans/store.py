@@ -1,9 +1,9 @@
 """Tenant store jobs: normalise the landed log into the store, read, delete, export,
 report on it, and merge uploaded batches into it.
 
-Every job here builds a fresh store in its own folder under the shared work
-folder (``spark.checkpoint.dir``) from the tables in ``base_dir``, then acts on
-that store, so runs never interfere with each other.
+The landed log is brought into a store once for each state of its files, in the shared
+work folder (``spark.checkpoint.dir``). Jobs that report on the store read that one. Jobs that
+change it start from it and write to a folder of their own, so runs never interfere with each other.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from funnelkit.operators.rollup import user_rollup
 from funnelkit.plans.common import EVENT_COLUMNS
 from funnelkit.plans.funnel import EVENTS_SQL
 from funnelkit.schema import DIMENSIONS
-from funnelkit.session import run_dir
+from funnelkit.session import run_dir, work_dir
 from funnelkit.sources import files, uploads
 from funnelkit.sources.store import APPEND, TenantStore, organize
-from funnelkit.sources.tables import read_table
+from funnelkit.sources.tables import read_table, table_path
 
 NORMALIZED_COLUMNS = (
     "event_id",
@@ -147,6 +147,16 @@ def _fresh_store(spark: SparkSession, base_dir: str, job: str) -> TenantStore:
     return build_store(spark, base_dir, run_dir(spark, job))
 
 
+def landed_store(spark: SparkSession, base_dir: str) -> TenantStore:
+    """The store of the landed log as its files are now, built if no job has done so yet."""
+    files = spark.read.format("binaryFile").load([table_path(base_dir, t) for t in ("funnel_events", "companies")])
+    # Only names, sizes and times are read, not the files.
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x"), F.count("*").alias("n")).first()
+    root = f"{work_dir(spark)}/landed_store/{state.n}{state.x:+x}"
+    store = TenantStore(spark, root)
+    return build_store(spark, base_dir, root) if store.log().where(F.col("source") == "landed").isEmpty() else store
+
+
 def _first_tenant_name(spark: SparkSession, base_dir: str) -> str:
     """The tenant registered first (smallest id): the one tenant the single-tenant jobs act on."""
     row = read_table(spark, base_dir, "companies").orderBy("company_id").select("company_name").first()
@@ -169,7 +179,7 @@ def normalize_store_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tenant_funnel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The funnel summary row of every stored tenant, from the store in one pass."""
-    store = _fresh_store(spark, base_dir, "tenant_summary")
+    store = landed_store(spark, base_dir)
     users = user_rollup(store.events(), ("company_id",))
     summary = funnel_summary(users, ("company_id",))
     return summary.join(store.tenants().select("company_id", "company_name"), "company_id").select(
@@ -179,7 +189,7 @@ def tenant_funnel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_tenant_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first registered tenant's stored events in the canonical seven columns."""
-    store = _fresh_store(spark, base_dir, "load_tenant")
+    store = landed_store(spark, base_dir)
     return store.tenant_events(_first_tenant_name(spark, base_dir))
 
 
@@ -192,17 +202,17 @@ def delete_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tenant_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per registered tenant: times and stored distinct users and events."""
-    return _fresh_store(spark, base_dir, "tenant_stats").tenant_stats()
+    return landed_store(spark, base_dir).tenant_stats()
 
 
 def store_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row for the store: tenants, events, distinct user keys and stored size."""
-    return _fresh_store(spark, base_dir, "store_stats").stats()
+    return landed_store(spark, base_dir).stats()
 
 
 def export_events_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the stored log as CSV and read it back with the stored types."""
-    store = _fresh_store(spark, base_dir, "export")
+    store = landed_store(spark, base_dir)
     out = run_dir(spark, "export_csv")
     rows = store.events().select(*NORMALIZED_COLUMNS)
     files.write_csv(rows, out)
@@ -252,7 +262,7 @@ def prepare_upload_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, base_dir: str, job: str):
-    store = _fresh_store(spark, base_dir, job)
+    store = TenantStore(spark, run_dir(spark, job), landed_store(spark, base_dir))
     batches, lines = _uploads(spark, base_dir)
     report = ingest.ingest_uploads(store, batches, lines)
     return store, report
