@@ -38,7 +38,7 @@ from funnelkit.llm.common import WHITE_SPACE
 SEGMENT_IDS = 1 << 18
 BLOCK_IDS = 4096
 COVERED = 0.98
-MEMO_SIZE = 250_000
+MEMO_SIZE = 400_000
 
 # A word with at most one white space before it, or the white space before that. The splitters of
 # byte-level vocabularies always cut there, so each run can be encoded by itself.
@@ -108,6 +108,11 @@ class RunEncoder:
         self.library = Tokenizer.from_str(definition)
         added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        # Runs that start with a space can be encoded as one text: only their first tokens start with one too.
+        vocab = self.library.get_vocab()
+        space = self.library.pre_tokenizer.pre_tokenize_str(" a")[0][0][0]
+        self.starts = np.zeros(max(vocab.values()) + 1, dtype=bool)
+        self.starts[[i for token, i in vocab.items() if token[0] == space]] = True
         # Runs met lately, and those of the time before; the rest is forgotten.
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -127,10 +132,16 @@ class RunEncoder:
         runs = [self.runs(text) for text in texts]
         missing = set(chain.from_iterable(runs)).difference(self.recent)
         self.recent |= {r: self.older[r] for r in missing & self.older.keys()}
-        new = list(missing.difference(self.older))
-        for run, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+        new = missing.difference(self.older)
+        spaced = [r for r in new if r[0] == " " and len(r) > 1]
+        others = list(new.difference(spaced))
+        for run, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             ids = found.ids
             self.recent[run] = struct.pack(f"<{len(ids)}I", *ids)
+        if spaced:
+            ids = np.array(self.library.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, dtype="<u4")
+            coded, at = ids.tobytes(), (4 * np.flatnonzero(self.starts[ids])).tolist()
+            self.recent.update(zip(spaced, map(coded.__getitem__, map(slice, at, [*at[1:], len(coded)])), strict=True))
         return [b"".join(map(self.recent.__getitem__, text)) for text in runs]
 
 
