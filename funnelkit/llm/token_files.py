@@ -133,7 +133,7 @@ class RunEncoder:
         missing = set(chain.from_iterable(runs)).difference(self.recent)
         self.recent |= {r: self.older[r] for r in missing & self.older.keys()}
         new = missing.difference(self.older)
-        spaced = [r for r in new if r[0] == " " and len(r) > 1]
+        spaced = [r for r in new if r[0] == " " and not r.isspace()]
         others = list(new.difference(spaced))
         for run, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             ids = found.ids
