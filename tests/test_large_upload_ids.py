@@ -33,3 +33,8 @@ def base(spark, tmp_path_factory):
 
 def test_consolidation(spark, base):
     assert [tuple(r) for r in st.consolidate_tenants(spark, base).collect()] == [("Ada", DAY, 1, 5, 3)]
+
+
+def test_outcomes(spark, base):
+    got = sorted(map(tuple, st.ingest_upload_batches(spark, base).collect()))
+    assert got == [(FIRST, "saved", None, 2, 2), (SECOND, "saved", None, 2, 2)]
