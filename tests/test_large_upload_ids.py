@@ -38,3 +38,8 @@ def test_consolidation(spark, base):
 def test_outcomes(spark, base):
     got = sorted(map(tuple, st.ingest_upload_batches(spark, base).collect()))
     assert got == [(FIRST, "saved", None, 2, 2), (SECOND, "saved", None, 2, 2)]
+
+
+def test_registry(spark, base):
+    got = sorted(tuple(r)[1:] for r in st.tenant_registry_upsert(spark, base).collect())
+    assert got == [("Ada", DAY, DAY + dt.timedelta(1)), ("ada", DAY + dt.timedelta(2), DAY + dt.timedelta(2))]
