@@ -43,3 +43,8 @@ def test_outcomes(spark, base):
 def test_registry(spark, base):
     got = sorted(tuple(r)[1:] for r in st.tenant_registry_upsert(spark, base).collect())
     assert got == [("Ada", DAY, DAY + dt.timedelta(1)), ("ada", DAY + dt.timedelta(2), DAY + dt.timedelta(2))]
+
+
+def test_versions(spark, base):
+    got = sorted(tuple(r)[:6] for r in st.version_tenant_stores(spark, base).collect())
+    assert got == [("Ada", 0, None, None, 1, 1), ("Ada", 1, FIRST, "append", 3, 3), ("ada", 1, SECOND, "append", 2, 2)]
