@@ -62,7 +62,9 @@ def _typed(events: DataFrame) -> DataFrame:
 def _first_lines(spark: SparkSession, paths: list[str], given: DataFrame) -> dict[str, str]:
     """The first line with text of each delivery; none for empty ones."""
     lines = spark.read.text(paths).select("value", _file_path().alias("file"), F.monotonically_increasing_id().alias("nth"))
-    found = _delivery_of(lines.where(F.trim("value") != ""), given).groupBy("path").agg(F.min_by("value", "nth").alias("line"))
+    # Each file's first line is found before files are matched with deliveries, so that is not done for every line.
+    of_files = lines.where(F.trim("value") != "").groupBy("file").agg(F.min_by("value", "nth").alias("value"), F.min("nth").alias("nth"))
+    found = _delivery_of(of_files, given).groupBy("path").agg(F.min_by("value", "nth").alias("line"))
     return {r.path: r.line.strip() for r in found.collect()}
 
 
