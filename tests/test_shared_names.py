@@ -29,3 +29,7 @@ def base(spark, tmp_path_factory):
 
 def test_an_upload_has_one_outcome(spark, base):
     assert [tuple(r) for r in st.ingest_upload_batches(spark, base).collect()] == [(7, "saved", None, 2, 2)]
+
+
+def test_consolidation_counts_an_upload_once(spark, base):
+    assert [tuple(r) for r in st.consolidate_tenants(spark, base).collect()] == [("Ada", DAY, 2, 5, 3)]
