@@ -33,3 +33,8 @@ def test_an_upload_has_one_outcome(spark, base):
 
 def test_consolidation_counts_an_upload_once(spark, base):
     assert [tuple(r) for r in st.consolidate_tenants(spark, base).collect()] == [("Ada", DAY, 2, 5, 3)]
+
+
+def test_the_first_tenant_is_updated(spark, base):
+    got = sorted(map(tuple, st.tenant_registry_upsert(spark, base).collect()))
+    assert got == [(1, "Ada", DAY, LATER), (2, "Ada", DAY, DAY), (3, "Ada", DAY, DAY)]
