@@ -38,3 +38,8 @@ def test_consolidation_counts_an_upload_once(spark, base):
 def test_the_first_tenant_is_updated(spark, base):
     got = sorted(map(tuple, st.tenant_registry_upsert(spark, base).collect()))
     assert got == [(1, "Ada", DAY, LATER), (2, "Ada", DAY, DAY), (3, "Ada", DAY, DAY)]
+
+
+def test_an_upload_makes_one_version(spark, base):
+    got = [tuple(r)[:6] for r in st.version_tenant_stores(spark, base).collect()]
+    assert sorted(got, key=lambda r: r[1]) == [("Ada", 0, None, None, 1, 1)] * 3 + [("Ada", 1, 7, "append", 3, 3)]
