@@ -26,6 +26,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, count
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,9 @@ MEMO_SIZE = 400_000
 # byte-level vocabularies always cut there, so each run can be encoded by itself.
 RUN = re.compile(f"[{WHITE_SPACE}]?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])")
 
+# A line break, Latin letters, and the sign that ends a clause. Byte-level splitters cut between these and nowhere else.
+WORD = re.compile(r"(\n?)( ?[A-Za-z]+)([.,;:!?]?)")
+
 SEGMENT_SCHEMA = (
     "part int, segment int, first_id long, n_ids long, doc_ids array<bigint>, doc_lengths array<bigint>, payload binary"
 )
@@ -113,6 +117,12 @@ class RunEncoder:
         space = self.library.pre_tokenizer.pre_tokenize_str(" a")[0][0][0]
         self.starts = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.starts[[i for token, i in vocab.items() if token[0] == space]] = True
+        # Plain words go straight to the library's merging, unless the vocabulary changes or splits them in its own way.
+        self.model, split = self.library.model, self.library.pre_tokenizer.pre_tokenize_str
+        self.mapped = {ord(c): split(c)[0][0] for c in " \n"}
+        pieces = [piece for piece, _ in split(f" {ascii_letters}.,;:!?\n{ascii_letters}")]
+        whole = pieces == [space + ascii_letters, ".,;:!?", self.mapped[10], ascii_letters]
+        self.direct = whole and self.library.normalizer is None and not any(map(WORD.fullmatch, added))
         # Runs met lately, and those of the time before; the rest is forgotten.
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -125,6 +135,11 @@ class RunEncoder:
         parts = self.specials.split(text)
         return [r for i, p in enumerate(parts) for r in ([p] if i % 2 else RUN.findall(p))]
 
+    def merged(self, piece: str) -> bytes:
+        """Ids of a piece that the splitter would leave whole."""
+        ids = [token.id for token in self.model.tokenize(piece.translate(self.mapped))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.recent) > MEMO_SIZE:
@@ -133,6 +148,12 @@ class RunEncoder:
         missing = set(chain.from_iterable(runs)).difference(self.recent)
         self.recent |= {r: self.older[r] for r in missing & self.older.keys()}
         new = missing.difference(self.older)
+        if self.direct:
+            words = {r: found.groups() for r in new if (found := WORD.fullmatch(r))}
+            for run, pieces in words.items():
+                # Most words beside a line break or a sign are known without it.
+                self.recent[run] = b"".join([self.recent.get(p) or self.older.get(p) or self.merged(p) for p in pieces if p])
+            new = new.difference(words)
         spaced = [r for r in new if r[0] == " " and not r.isspace()]
         others = list(new.difference(spaced))
         for run, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):

@@ -82,6 +82,16 @@ def test_bpe_equals_library_on_every_common_character():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_have_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    definition = read_tokenizer("byte_bpe_50k.json")
+    encoder, library = token_files.RunEncoder(definition), Tokenizer.from_str(definition)
+    texts = ["One two, two.\nTwo one! I'm it's.\n\n x\n y", " a.b Foo?bar  z.", "ab<|endoftext|>the. the"]
+    assert encoder.direct
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
