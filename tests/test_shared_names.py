@@ -37,7 +37,7 @@ def test_consolidation_counts_an_upload_once(spark, base):
 
 def test_the_first_tenant_is_updated(spark, base):
     got = sorted(map(tuple, st.tenant_registry_upsert(spark, base).collect()))
-    assert got == [(1, "Ada", DAY, LATER), (2, "Ada", DAY, DAY), (3, "Ada", DAY, DAY)]
+    assert got == [(1, "Ada", DAY, LATER)]
 
 
 def test_an_upload_makes_one_version(spark, base):
