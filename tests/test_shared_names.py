@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelkit.plans import store as st
 from funnelkit.schema import COMPANIES, FUNNEL_EVENTS, UPLOAD_BATCHES, UPLOAD_LINES
@@ -42,4 +43,14 @@ def test_the_first_tenant_is_updated(spark, base):
 
 def test_an_upload_makes_one_version(spark, base):
     got = [tuple(r)[:6] for r in st.version_tenant_stores(spark, base).collect()]
-    assert sorted(got, key=lambda r: r[1]) == [("Ada", 0, None, None, 1, 1)] * 3 + [("Ada", 1, 7, "append", 3, 3)]
+    assert sorted(got, key=lambda r: r[1]) == [("Ada", 0, None, None, 3, 1), ("Ada", 1, 7, "append", 5, 3)]
+
+
+def test_a_replacing_upload_leaves_only_its_own_events(spark, base, tmp_path):
+    replacing = spark.read.parquet(f"{base}/upload_batches.parquet").withColumn("mode", F.lit("replace"))
+    replacing.write.parquet(f"{tmp_path}/upload_batches.parquet")
+    for name in ("companies", "funnel_events", "upload_lines"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert sorted(r.user_id for r in st.merged_event_store(spark, str(tmp_path)).collect()) == ["u1", "u2"]
+    got = sorted(tuple(r)[:6] for r in st.version_tenant_stores(spark, str(tmp_path)).collect())
+    assert got == [("Ada", 0, None, None, 3, 1), ("Ada", 1, 7, "replace", 2, 2)]
