@@ -46,7 +46,9 @@ MEMO_SIZE = 400_000
 RUN = re.compile(f"[{WHITE_SPACE}]?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])")
 
 # A line break, Latin letters, and the sign that ends a clause. Byte-level splitters cut between these and nowhere else.
-WORD = re.compile(r"(\n?)( ?[A-Za-z]+)([.,;:!?]?)")
+LETTERS = ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+SIGNS = ".,;:!?"
+WORD = re.compile(f"(\n?)( ?[{LETTERS}]+)([{SIGNS}]?)")
 
 SEGMENT_SCHEMA = (
     "part int, segment int, first_id long, n_ids long, doc_ids array<bigint>, doc_lengths array<bigint>, payload binary"
@@ -119,10 +121,11 @@ class RunEncoder:
         self.starts[[i for token, i in vocab.items() if token[0] == space]] = True
         # Plain words go straight to the library's merging, unless the vocabulary changes or splits them in its own way.
         self.model, split = self.library.model, self.library.pre_tokenizer.pre_tokenize_str
-        self.mapped = {ord(c): split(c)[0][0] for c in " \n"}
-        pieces = [piece for piece, _ in split(f" {ascii_letters}.,;:!?\n{ascii_letters}")]
-        whole = pieces == [space + ascii_letters, ".,;:!?", self.mapped[10], ascii_letters]
+        self.mapped = {ord(c): split(c)[0][0] for c in f" \n{LETTERS}"}
+        letters = LETTERS.translate(self.mapped)
+        whole = [piece for piece, _ in split(f" {LETTERS}{SIGNS}\n{LETTERS}")] == [space + letters, SIGNS, self.mapped[10], letters]
         self.direct = whole and self.library.normalizer is None and not any(map(WORD.fullmatch, added))
+        self.around = {c: self.merged(c) for c in ("", "\n", *SIGNS)} if self.direct else {}
         # Runs met lately, and those of the time before; the rest is forgotten.
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -150,9 +153,10 @@ class RunEncoder:
         new = missing.difference(self.older)
         if self.direct:
             words = {r: found.groups() for r in new if (found := WORD.fullmatch(r))}
-            for run, pieces in words.items():
+            for run, (before, word, after) in words.items():
                 # Most words beside a line break or a sign are known without it.
-                self.recent[run] = b"".join([self.recent.get(p) or self.older.get(p) or self.merged(p) for p in pieces if p])
+                coded = (word != run and (self.recent.get(word) or self.older.get(word))) or self.merged(word)
+                self.recent[run] = self.around[before] + coded + self.around[after] if word != run else coded
             new = new.difference(words)
         spaced = [r for r in new if r[0] == " " and not r.isspace()]
         others = list(new.difference(spaced))

@@ -87,7 +87,7 @@ def test_plain_words_have_the_ids_of_the_library():
 
     definition = read_tokenizer("byte_bpe_50k.json")
     encoder, library = token_files.RunEncoder(definition), Tokenizer.from_str(definition)
-    texts = ["One two, two.\nTwo one! I'm it's.\n\n x\n y", " a.b Foo?bar  z.", "ab<|endoftext|>the. the"]
+    texts = ["One two, two.\nTwo one! I'm it's.\n\n x\n y", " a.b Foo?bar  z.", "ab<|endoftext|>the. the", "Él été, déjà.\nÀ øre! ß×÷ªµº é\n\nÿ"]
     assert encoder.direct
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
