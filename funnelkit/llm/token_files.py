@@ -22,11 +22,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import struct
+from array import array
+from codecs import charmap_decode
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count
-from string import ascii_letters
+from itertools import chain, count, islice, pairwise
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pandas as pd
@@ -39,16 +41,19 @@ from funnelkit.llm.common import WHITE_SPACE
 SEGMENT_IDS = 1 << 18
 BLOCK_IDS = 4096
 COVERED = 0.98
-MEMO_SIZE = 400_000
+MEMO_SIZE = 800_000
 
 # A word with at most one white space before it, or the white space before that. The splitters of
 # byte-level vocabularies always cut there, so each run can be encoded by itself.
 RUN = re.compile(f"[{WHITE_SPACE}]?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])")
 
-# A line break, Latin letters, and the sign that ends a clause. Byte-level splitters cut between these and nowhere else.
+# White space that may belong to the run before it; all other spaces and line breaks start a run.
+LOOSE = re.compile(rf"[ \n](?:[{WHITE_SPACE}]|\Z)")
+
+# A line break, Latin letters, and signs. Byte-level splitters cut between these and nowhere else.
 LETTERS = ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
-SIGNS = ".,;:!?"
-WORD = re.compile(f"(\n?)( ?[{LETTERS}]+)([{SIGNS}]?)")
+WORD = re.compile(f"\n? ?[{LETTERS}]+[{re.escape(punctuation)}]*")
+SIGNS = re.compile(f"[{re.escape(punctuation)}]+")
 
 SEGMENT_SCHEMA = (
     "part int, segment int, first_id long, n_ids long, doc_ids array<bigint>, doc_lengths array<bigint>, payload binary"
@@ -110,6 +115,7 @@ class RunEncoder:
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
 
         self.library = Tokenizer.from_str(definition)
         added = [t.content for t in self.library.get_added_tokens_decoder().values()]
@@ -120,54 +126,88 @@ class RunEncoder:
         self.starts = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.starts[[i for token, i in vocab.items() if token[0] == space]] = True
         # Plain words go straight to the library's merging, unless the vocabulary changes or splits them in its own way.
-        self.model, split = self.library.model, self.library.pre_tokenizer.pre_tokenize_str
-        self.mapped = {ord(c): split(c)[0][0] for c in f" \n{LETTERS}"}
-        letters = LETTERS.translate(self.mapped)
-        whole = [piece for piece, _ in split(f" {LETTERS}{SIGNS}\n{LETTERS}")] == [space + letters, SIGNS, self.mapped[10], letters]
-        self.direct = whole and self.library.normalizer is None and not any(map(WORD.fullmatch, added))
-        self.around = {c: self.merged(c) for c in ("", "\n", *SIGNS)} if self.direct else {}
-        # Runs met lately, and those of the time before; the rest is forgotten.
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        model, split = self.library.model, self.library.pre_tokenizer.pre_tokenize_str
+        pieces = [f" {LETTERS}", punctuation, "\n", LETTERS]
+        mapped = dict(chain.from_iterable(zip(p.encode(), split(p)[0][0]) for p in pieces))
+        whole = [p for p, _ in split("".join(pieces))] == ["".join(map(mapped.get, p.encode())) for p in pieces]
+        plain = whole and self.library.normalizer is None and not any(map(WORD.fullmatch, added))
+        alike = isinstance(model, BPE) and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        # Many words are merged as one text, with tokens between them that merge with nothing.
+        uses = Counter(chain.from_iterable(map(set, vocab)))
+        lone = sorted(c for c in uses.keys() & vocab.keys() if uses[c] == 1 and c not in mapped.values())
+        self.direct = plain and alike and len(lone) > 1
+        if self.direct:
+            mapped |= enumerate(lone[:2])
+            self.mapped = "".join(mapped.get(i, "\ufffe") for i in range(256))
+            self.between, self.inside = map(vocab.get, lone[:2])
+            self.merger = Tokenizer(model)
+        self.forget()
         # Spark keeps every core busy already, and waiting threads of the library use them up.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
+    def forget(self) -> None:
+        """Start an empty memo: a number for each run, and by number where its ids start in ``ids`` and how many there are."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.starts_at, self.lengths, self.ids = array("q"), array("q"), array("I")
+
     def runs(self, text: str) -> list[str]:
         if self.specials is None or not self.specials.search(text):
-            return RUN.findall(text)
+            if "\0" in text or LOOSE.search(text):
+                return RUN.findall(text)
+            return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         parts = self.specials.split(text)
         return [r for i, p in enumerate(parts) for r in ([p] if i % 2 else RUN.findall(p))]
 
-    def merged(self, piece: str) -> bytes:
-        """Ids of a piece that the splitter would leave whole."""
-        ids = [token.id for token in self.model.tokenize(piece.translate(self.mapped))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words, and how many each word has."""
+        text = SIGNS.sub("\1\\g<0>", "\0".join(words)).replace("\n", "\n\1")
+        # Short texts are merged faster.
+        several = charmap_decode(text.encode(), "strict", self.mapped)[0].split(self.mapped[0])
+        several = [self.mapped[0].join([*several[i : i + 256], ""]) for i in range(0, len(several), 256)]
+        found = [f.ids for f in self.merger.encode_batch_fast(several, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), dtype="<u4")
+        ids = ids[ids != self.inside]
+        ends = ids == self.between
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
+
+    def spaced(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``merged`` for other runs that start with a space."""
+        ids = np.array(self.library.encode_batch_fast(["".join(runs)], add_special_tokens=False)[0].ids, dtype="<u4")
+        return ids, np.diff(np.flatnonzero(self.starts[ids]), append=len(ids))
+
+    def single(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``merged`` for any runs."""
+        found = [f.ids for f in self.library.encode_batch_fast(runs, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), dtype="<u4"), np.fromiter(map(len, found), dtype=np.int64)
+
+    def learn(self, runs: list[str]) -> None:
+        """Add runs to the memo, in the order of their numbers."""
+        plain = set(filter(WORD.fullmatch, runs)) if self.direct else ()
+        ways = [self.merged if r in plain else self.spaced if r[:1] == " " and not r.isspace() else self.single for r in runs]
+        starts, lengths = np.empty((2, len(runs)), dtype=np.int64)
+        for way in set(ways):
+            where = [i for i, w in enumerate(ways) if w == way]
+            ids, lengths[where] = way([runs[i] for i in where])
+            starts[where] = len(self.ids) + np.cumsum(lengths[where]) - lengths[where]
+            self.ids.frombytes(ids.tobytes())
+        self.starts_at.frombytes(starts.tobytes())
+        self.lengths.frombytes(lengths.tobytes())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.recent) > MEMO_SIZE:
-            self.recent, self.older = {}, self.recent
-        runs = [self.runs(text) for text in texts]
-        missing = set(chain.from_iterable(runs)).difference(self.recent)
-        self.recent |= {r: self.older[r] for r in missing & self.older.keys()}
-        new = missing.difference(self.older)
-        if self.direct:
-            words = {r: found.groups() for r in new if (found := WORD.fullmatch(r))}
-            for run, (before, word, after) in words.items():
-                # Most words beside a line break or a sign are known without it.
-                coded = (word != run and (self.recent.get(word) or self.older.get(word))) or self.merged(word)
-                self.recent[run] = self.around[before] + coded + self.around[after] if word != run else coded
-            new = new.difference(words)
-        spaced = [r for r in new if r[0] == " " and not r.isspace()]
-        others = list(new.difference(spaced))
-        for run, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
-            ids = found.ids
-            self.recent[run] = struct.pack(f"<{len(ids)}I", *ids)
-        if spaced:
-            ids = np.array(self.library.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, dtype="<u4")
-            coded, at = ids.tobytes(), (4 * np.flatnonzero(self.starts[ids])).tolist()
-            self.recent.update(zip(spaced, map(coded.__getitem__, map(slice, at, [*at[1:], len(coded)])), strict=True))
-        return [b"".join(map(self.recent.__getitem__, text)) for text in runs]
+        if len(self.numbers) > MEMO_SIZE:
+            self.forget()
+        known = len(self.numbers)
+        found = [np.fromiter(map(self.numbers.__getitem__, self.runs(text)), dtype=np.int64) for text in texts]
+        if len(self.numbers) > known:
+            self.learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
+        numbers = np.concatenate([np.empty(0, dtype=np.int64), *found])
+        lengths = np.frombuffer(self.lengths, dtype=np.int64)[numbers]
+        ends = np.cumsum(np.append(0, lengths))
+        places = np.arange(ends[-1]) + np.repeat(np.frombuffer(self.starts_at, dtype=np.int64)[numbers] - ends[:-1], lengths)
+        coded = np.frombuffer(self.ids, dtype="<u4")[places].tobytes()
+        cuts = (4 * ends[np.cumsum([0, *map(len, found)])]).tolist()
+        return [coded[a:b] for a, b in pairwise(cuts)]
 
 
 @lru_cache(maxsize=2)

@@ -92,6 +92,21 @@ def test_plain_words_have_the_ids_of_the_library():
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_runs_have_the_ids_of_the_library_in_any_order(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "MEMO_SIZE", 200)
+    definition = read_tokenizer("byte_bpe_50k.json")
+    encoder, library = token_files.RunEncoder(definition), Tokenizer.from_str(definition)
+    # Made-up texts of parts that splitters treat differently, with control characters among them.
+    parts = [" ", " ", " ", "\n", "\t", "\0", "\1", "the", "Été", "x", "'s", "'", ",", "$$$", "(", "12", "ΑΣ", "\u3000", "ø", "<|endoftext|>"]
+    draw = random.Random(3)
+    for _ in range(60):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(40)]
+        assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.encode([]) == [] and encoder.encode([""]) == [b""]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
