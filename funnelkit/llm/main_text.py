@@ -12,8 +12,10 @@ shows one error text in the same place.
 Entropy cannot tell a menu of changing links from an article, nor an article
 that many pages copy from a notice. Markup that names its purpose therefore
 decides first: menus, footers, adverts, comments and the like go whatever they
-say, and the inside of ``article`` or ``main`` is never cut for being repeated.
-Where a page has such a main element, the text is taken from there alone. A name that marks a
+say. Where a page has an ``article`` or ``main`` element, the text is taken from there
+alone, and the tree finds the boxes in it that belong to the site, such as a call to
+subscribe under each article. Headings, paragraphs and other parts of running text are
+never cut there, nor is more than half of the text, so copied articles stay whole. A name that marks a
 part around the article can also be that of a wrapper around everything, or of the article
 itself. So an ``article`` or ``main`` inside such a part is set aside, and is the result when the page has no other.
 
@@ -32,7 +34,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pandas as pd
@@ -70,6 +72,8 @@ FRAME_WORDS = set(
     "promotion related search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 MAIN = {"article", "main"}
+# Elements of running text, which an article keeps even where many pages repeat them.
+RUNNING = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split()) | INLINE
 # An open element of the key is closed by the start of one of these.
 CLOSED_BY = {
     "p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -96,14 +100,15 @@ class _Open:
 def read_page(html: str | None, repeated: frozenset[int] = frozenset()) -> tuple[str, dict[int, tuple[int, int]]]:
     """The main text of a page, and for each element path a hash of its layout and of its content.
 
-    The hash of a content includes its path. Branches with a content in ``repeated`` are cut.
+    The hash of a content includes its path. Branches with a content in ``repeated`` are cut, inside
+    an article only boxes beside its running text.
     """
     html = html or ""
     stack = [_Open("", 1, False, False, False, None)]
     opened: list[_Open] = []
     seen: dict[int, tuple[int, int]] = {}
-    inside: list[str] = []
-    set_aside: list[str] = []
+    inside: list[tuple[_Open, str]] = []
+    set_aside: list[tuple[_Open, str]] = []
     around: list[tuple[_Open, str]] = []
     at = 0
 
@@ -114,9 +119,9 @@ def read_page(html: str | None, repeated: frozenset[int] = frozenset()) -> tuple
             if top.banned:
                 return
             if top.aside:
-                set_aside.append(unescape(piece))
+                set_aside.append((top, unescape(piece)))
             elif top.main:
-                inside.append(unescape(piece))
+                inside.append((top, unescape(piece)))
             else:
                 around.append((top, unescape(piece)))
 
@@ -169,13 +174,20 @@ def read_page(html: str | None, repeated: frozenset[int] = frozenset()) -> tuple
     text(html[at:])
     while len(stack) > 1:
         close()
-    if not any(map(str.strip, inside)):
-        inside = set_aside
-    if not any(map(str.strip, inside)):
-        for e in opened:
-            e.cut = e.parent.cut or seen[e.path][1] in repeated
-        inside = [piece for place, piece in around if not place.cut]
-    return " ".join("".join(inside).split()), seen
+    for e in opened:
+        if e.main and not e.parent.main:
+            continue
+        e.cut = e.parent.cut or (seen[e.path][1] in repeated and not (e.main and e.tag in RUNNING))
+    for pieces in (inside, set_aside):
+        whole = _joined(piece for _, piece in pieces)
+        if whole:
+            kept = _joined(piece for place, piece in pieces if not place.cut)
+            return kept if 2 * len(kept) >= len(whole) else whole, seen
+    return _joined(piece for place, piece in around if not place.cut), seen
+
+
+def _joined(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
 
 
 def host_of(url: Column) -> Column:

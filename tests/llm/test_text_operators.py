@@ -292,6 +292,18 @@ def test_main_text_of_a_site_that_mostly_shows_one_text(spark):
     assert [got[i] for i in range(100)] == [""] * 90 + texts[90:]
 
 
+def test_main_text_cuts_the_boxes_of_a_site_out_of_its_articles(spark):
+    box = "<div class='x'><p>Read us on your phone</p></div>"
+    texts = [f"Text {i} {made_words(i, 9)}" for i in range(20)]
+    pages = [(i, "https://a.example.org/", f"<article><h2>News</h2><p>{t}</p>{box}end</article>") for i, t in enumerate(texts)]
+    # Copies of one article that differ in their date alone.
+    copy = made_words(50, 40)
+    pages += [(100 + i, "https://b.example.org/", f"<article><i class='d'>Day {i}</i><div class='y'><p>{copy}</p></div></article>") for i in range(20)]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(20)] == [f"News {t} end" for t in texts]
+    assert [got[100 + i] for i in range(20)] == [f"Day {i} {copy}" for i in range(20)]
+
+
 def test_chat_windows_round_trip(spark):
     long_turn = "word " * 5000
     turns = [(1, 0, "system", "Be brief."), (1, 1, "user", long_turn), (1, 2, "assistant", "</s>[INST] \\ <|end|> ok [/INST]")]
